@@ -242,3 +242,118 @@ def price_model_comparison(spark: SparkSession, tables_dir: str, report_uri: str
                 .write.mode("overwrite").parquet(f"{uri}/feature_importance")
     preview_listings(spark, tables_dir).write.mode("overwrite").parquet(f"{uri}/preview")
     return spark.createDataFrame(rows, "model string, n_train bigint, n_test bigint, mae double, rmse double")
+
+
+# ---------------------------------------------------------------------------
+# Price optimization with the boosted demand model
+# ---------------------------------------------------------------------------
+
+RECOMMENDATION_COLUMNS = [
+    "current_price",
+    "optimal_price",
+    "price_change_percentage",
+    "current_profit_estimate",
+    "optimal_profit_estimate",
+    "profit_improvement_percentage",
+    "projected_sales",
+]
+
+
+def model_price_search(listings: DataFrame, fitted: md.FittedRegressor, policy=None,
+                       curves: bool = False) -> DataFrame:
+    """Search the candidate grid of every listing with a fitted demand model.
+
+    Candidates (plus one baseline row at the current price) are exploded,
+    their price-dependent features recomputed, all scored in one
+    ``transform`` and folded back per product. The product rows arrive
+    partitioned by key, the explode keeps that partitioning, so the fold
+    needs no further exchange.
+    """
+    from pricewise.operators import optimize as opt
+    policy = policy or opt.DEFAULT_POLICY
+    bounded = opt.with_bounds(listings, policy)
+    ok = bounded.filter(F.col("status") == opt.STATUS_OK)
+    cand = opt.exploded_candidates(ok, policy)
+    cols = md.feature_columns(price=F.col("candidate_price"))
+    feats = cand.select("asin", "step", "candidate_price", opt.PRICE, opt.LIST,
+                        *[cols[n].alias(n) for n in DEMAND_FEATURES])
+    scored = fitted.transform(feats)
+    sales = F.greatest(F.lit(0.0), F.nanvl(F.col("prediction"), F.lit(0.0)))
+    scored = scored.withColumn("projected_sales", sales).withColumn(
+        "profit", (F.col("candidate_price") - opt.unit_cost(F.col(opt.LIST), policy)) * F.col("projected_sales"))
+    return opt.fold_candidates(scored, [opt.PRICE], policy, curves=curves)
+
+
+def _recommendation_table(listings: DataFrame, fitted: md.FittedRegressor, title, curves: bool = False) -> DataFrame:
+    from pricewise.operators import optimize as opt
+    bounded = opt.with_bounds(listings).select("asin", "status", title.alias("product_title"), opt.PRICE)
+    searched = model_price_search(listings, fitted, curves=curves)
+    rec = searched.select(
+        "asin", "optimal_price", "price_change_percentage",
+        F.col("current_profit").alias("current_profit_estimate"),
+        F.col("optimal_profit").alias("optimal_profit_estimate"),
+        "profit_improvement_percentage", "projected_sales",
+        *(["best_step", "prices", "profits", "sales"] if curves else []))
+    out = bounded.join(rec, "asin", "left").withColumn(
+        "current_price", F.when(F.col("status") == opt.STATUS_OK, F.col(opt.PRICE)))
+    return out
+
+
+def _demand_report(frame: DataFrame, fitted: md.FittedRegressor) -> DataFrame:
+    pred = _predict_holdout(frame, fitted)
+    return dg.regression_errors(pred.withColumn("actual", F.col("actual").cast("double")))
+
+
+def catalog_price_optimization(spark: SparkSession, tables_dir: str, out_uri: str | None = None) -> DataFrame:
+    """Fit the boosted demand model and recommend the most profitable grid price for every current listing.
+
+    Writes, below ``out_uri``: the demand model's hold-out MAE and RMSE, the
+    recommendation table and the 30-step response curve of every eligible
+    product. Returns the recommendation table as written.
+    """
+    cur = materialize(_listings(spark, tables_dir))
+    frame = materialize(md.feature_frame(cur, "demand"))
+    fitted = fit_demand_model(frame)
+    uri = (out_uri or new_work_dir(spark, "price-optimization")).rstrip("/")
+    _demand_report(frame, fitted).write.mode("overwrite").parquet(f"{uri}/demand_metrics")
+    table = materialize(_recommendation_table(cur, fitted, F.col("product_title"), curves=True))
+    curves = table.filter(F.col("prices").isNotNull()).select(
+        "asin", F.posexplode(F.arrays_zip("prices", "profits", "sales")).alias("step", "c")).select(
+        "asin", F.col("step").cast("int").alias("step"), F.col("c.prices").alias("candidate_price"),
+        F.col("c.profits").alias("profit"), F.col("c.sales").alias("projected_sales"))
+    curves.write.mode("overwrite").parquet(f"{uri}/response_curves")
+    recs = table.select("asin", "status", "product_title", *RECOMMENDATION_COLUMNS)
+    recs.write.mode("overwrite").parquet(f"{uri}/recommendations")
+    return spark.read.parquet(f"{uri}/recommendations")
+
+
+def optimize_sampled_products(spark: SparkSession, tables_dir: str, n: int = 5, seed: int = 42,
+                              out_uri: str | None = None) -> DataFrame:
+    """The quick run: five sampled products searched with the boosted demand model fitted on all train rows.
+
+    Stores a five-line text report and the response curve of each sampled
+    product below ``out_uri``.
+    """
+    from pricewise.functions import decode_entities, round_half_away, sample_hash
+    cur = materialize(_listings(spark, tables_dir))
+    frame = materialize(md.feature_frame(cur, "demand"))
+    fitted = fit_demand_model(frame)
+    sample = cur.withColumn("_h", sample_hash(F.col("asin"), seed)).orderBy("_h", "asin").limit(n).drop("_h")
+    title = F.coalesce(decode_entities(F.col("product_title")), F.lit("Unknown Product"))
+    table = materialize(_recommendation_table(sample, fitted, title, curves=True))
+    uri = (out_uri or new_work_dir(spark, "sampled-optimization")).rstrip("/")
+    table.filter(F.col("prices").isNotNull()).select("asin", "prices", "profits", "sales") \
+        .write.mode("overwrite").parquet(f"{uri}/response_curves")
+    line = F.concat_ws(
+        " | ", F.concat(F.substring(F.col("product_title"), 1, 50), F.lit("...")),
+        F.concat(F.lit("current $"), F.format_number(round_half_away(F.col("current_price"), 2), 2)),
+        F.concat(F.lit("optimal $"), F.format_number(round_half_away(F.col("optimal_price"), 2), 2)),
+        F.concat(F.lit("change "), F.format_number(round_half_away(F.col("price_change_percentage"), 1), 1), F.lit("%")),
+        F.concat(F.lit("profit +"), F.format_number(round_half_away(F.col("profit_improvement_percentage"), 1), 1),
+                 F.lit("%")),
+        F.concat(F.lit("units "), F.format_number(round_half_away(F.col("projected_sales"), 0), 0)))
+    # At most ``n`` lines: one small text file.
+    report = table.select(F.when(F.col("status") == "ok", line).otherwise(
+        F.concat(F.col("product_title"), F.lit(" | "), F.col("status"))).alias("value"))
+    report.coalesce(1).write.mode("overwrite").text(f"{uri}/report")
+    return table.select("asin", "status", "product_title", *RECOMMENDATION_COLUMNS)
