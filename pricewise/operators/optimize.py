@@ -97,8 +97,8 @@ def explode_grid(ok: DataFrame, policy: PricePolicy = DEFAULT_POLICY) -> DataFra
 
 
 def discount_at(p: Column, list_price: Column) -> Column:
-    """Discount from list in percent at price ``p`` (list is positive for eligible rows)."""
-    return (list_price - p) / list_price * F.lit(100.0)
+    """Discount from list in percent at price ``p``; NULL when the list price is 0."""
+    return F.try_divide(list_price - p, list_price) * F.lit(100.0)
 
 
 def competitiveness_at(p: Column, min_offer: Column) -> Column:
