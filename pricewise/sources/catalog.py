@@ -32,11 +32,6 @@ REPLY_SCHEMA = T.StructType([
 Transport = Callable[[dict], tuple[int, str | None]]
 
 
-def should_retry(status: int) -> bool:
-    """Retry rate limits and server errors; never client errors such as 403."""
-    return status == 429 or 500 <= status <= 599
-
-
 def http_transport(url: str, headers: dict[str, str], timeout_s: float = 30.0) -> Transport:
     """A transport sending a GET with the parameters as the query string (standard library only)."""
     def send(params: dict) -> tuple[int, str | None]:
@@ -65,6 +60,14 @@ def fetch_pages(requests: DataFrame, transport: Transport, max_attempts: int = 3
     """
     import pandas as pd
 
+    def should_retry(status: int) -> bool:
+        """Retry rate limits and server errors; never client errors such as 403.
+
+        Defined here so the task closure carries it and executors need no
+        import of this package.
+        """
+        return status == 429 or 500 <= status <= 599
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
