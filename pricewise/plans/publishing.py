@@ -61,25 +61,27 @@ def _fs(spark: SparkSession, uri: str):
 
 
 def merged_versions(spark: SparkSession, table_uri: str) -> list[str]:
-    """Days already merged into the table, in order (one snapshot folder per day)."""
+    """Days already merged into the table, in order (one committed snapshot folder per day).
+
+    A single glob over the commit markers, so the cost is one listing call
+    however many days the table holds, also on object stores.
+    """
     path, fs = _fs(spark, table_uri)
     if not fs.exists(path):
         return []
-    names = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
-    done = []
-    for name in names:
-        if name.startswith("day=") and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-                f"{table_uri}/{name}/_SUCCESS")):
-            done.append(name[len("day="):])
-    return sorted(done)
+    jvm = spark.sparkContext._jvm
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{table_uri}/day=*/_SUCCESS")) or []
+    return sorted(s.getPath().getParent().getName()[len("day="):] for s in found)
 
 
-def read_upserted(spark: SparkSession, table_uri: str) -> DataFrame | None:
+def read_upserted(spark: SparkSession, table_uri: str, schema: T.StructType | None = None,
+                  days: list[str] | None = None) -> DataFrame | None:
     """The table after the last merged day, or None when nothing is merged yet."""
-    days = merged_versions(spark, table_uri)
+    days = merged_versions(spark, table_uri) if days is None else days
     if not days:
         return None
-    return spark.read.parquet(f"{table_uri}/day={days[-1]}")
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{table_uri}/day={days[-1]}")
 
 
 def merge_day(spark: SparkSession, table_uri: str, day: str, day_rows: DataFrame) -> bool:
@@ -96,7 +98,7 @@ def merge_day(spark: SparkSession, table_uri: str, day: str, day_rows: DataFrame
         return False
     fields = [c for c in LISTING_FIELDS if c != "asin"] + ["category_id"] + UPSERT_ORDER
     incoming = type_numbers(keyed_rows(day_rows).select("asin", *fields))
-    stored = read_upserted(spark, table_uri)
+    stored = read_upserted(spark, table_uri, schema=incoming.schema, days=done)
     both = incoming if stored is None else incoming.unionByName(stored.select("asin", *fields))
     rest = [c for c in fields if c not in UPSERT_ORDER]
     merged = both.groupBy("asin").agg(F.max(F.struct(*UPSERT_ORDER, *rest)).alias("_r")).select(
@@ -111,8 +113,11 @@ def listings_upsert(spark: SparkSession, tables_dir: str, table_uri: str | None
     # Lay the rows out by file day once, as published files are, so that each
     # merge reads only its own day's folder instead of rescanning everything.
     landing = new_work_dir(spark, "listings-by-day")
+    # A range shuffle on (day, file, line) gives evenly sized tasks that each
+    # cover one or a few days, so a busy day is split across many tasks and the
+    # layout has about one file per task rather than one per task and day.
     rows = listing_rows(spark, tables_dir).withColumn("file_day", file_day(F.col("source_file")))
-    rows.write.partitionBy("file_day").parquet(landing)
+    rows.repartitionByRange("file_day", "source_file", "line_no").write.partitionBy("file_day").parquet(landing)
     staged = spark.read.parquet(landing)
     # The list of file days is bounded by the calendar, not by the data volume.
     days = [r["file_day"].isoformat() for r in staged.select("file_day").distinct().orderBy("file_day").collect()
