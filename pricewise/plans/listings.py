@@ -23,6 +23,7 @@ from pricewise.operators.listings import (
 )
 from pricewise.operators.quantiles import exact_percentiles
 from pricewise.schema import DOUBLE_FIELDS, LISTING_FIELDS, NUMERIC_FIELDS, WHOLE_FIELDS
+from pricewise.session import materialize
 from pricewise.sources.tables import catalog_categories, listing_rows
 
 PRICE, LIST = "product_price", "product_original_price"
@@ -43,7 +44,9 @@ def _category_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def category_price_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per category: listings, priced listings, mean/median/min/max price and the share sold below list."""
-    cur = current_listings(listing_rows(spark, tables_dir))
+    # The exact median passes over its input three times: checkpoint the current
+    # listings once so the raw listing lines are scanned and aggregated only once.
+    cur = materialize(current_listings(listing_rows(spark, tables_dir)))
     price, list_price = F.col(PRICE), F.col(LIST)
     priced = price > 0
     both = priced & (list_price > 0)

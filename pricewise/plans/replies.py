@@ -9,7 +9,7 @@ from pricewise import functions as fx
 from pricewise.operators import replies as rp
 from pricewise.operators.quantiles import exact_percentiles
 from pricewise.schema import LISTING_FIELDS
-from pricewise.session import new_work_dir
+from pricewise.session import materialize, new_work_dir
 from pricewise.sources.tables import catalog_requests, catalog_responses
 
 MONEY_FIELDS = ["product_price", "product_original_price", "product_minimum_offer_price"]
@@ -93,18 +93,27 @@ def latest_listings(responses: DataFrame) -> DataFrame:
 def run_ingest(responses: DataFrame, out_uri: str) -> dict:
     """The ingest job: listings, failures and quarantine tables written below ``out_uri``.
 
-    Returns the written locations and the number of products dropped for
-    lacking a product key.
+    Every reply body is parsed once: the de-duplicated replies are
+    checkpointed with their parsed product array (the body kept only where it
+    did not parse), and the three outputs and the missing-key count all read
+    that checkpoint. Returns the written locations and the number of products
+    dropped for lacking a product key.
     """
     uri = out_uri.rstrip("/")
     replies = rp.unique_replies(responses, ["response_id", "request_id", "category_id", "page", "status_code",
                                             "fetched_at", "body"])
-    failures = replies.filter(F.col("status_code") != rp.OK).select(
+    is_ok = F.col("status_code") == rp.OK
+    parsed = replies.withColumn("_products", F.when(is_ok, rp.products_array(F.col("body"))))
+    parsed = materialize(parsed.withColumn("body", F.when(is_ok & F.col("_products").isNull(), F.col("body"))))
+    failures = parsed.filter(~is_ok).select(
         "response_id", "request_id", "category_id", "page", "status_code", "fetched_at")
-    ok = replies.filter(F.col("status_code") == rp.OK)
-    quarantine = ok.filter(rp.products_array(F.col("body")).isNull())
-    listings = latest_listings(responses)
-    products = rp.reply_products(responses, ["response_id"])
+    ok = parsed.filter(is_ok)
+    quarantine = ok.filter(F.col("_products").isNull()).drop("_products")
+    products = ok.select("response_id", "page", "fetched_at",
+                         F.posexplode("_products").alias("position", "_p")).filter(F.col("_p").isNotNull())
+    products = products.select("response_id", "page", "fetched_at", F.col("position").cast("int").alias("position"),
+                               *[F.col(f"_p.{c}").alias(c) for c in LISTING_FIELDS])
+    listings = rp.latest_observations(rp.normalize_products(products), TYPED_FIELDS + ["fetched_at"])
     dropped = products.filter(fx.is_blank(F.col("asin"))).count()
     listings.write.mode("overwrite").parquet(f"{uri}/listings")
     failures.write.mode("overwrite").parquet(f"{uri}/failures")
@@ -162,8 +171,8 @@ def fetch_latency_by_category(spark: SparkSession, tables_dir: str) -> DataFrame
     first_ok = (_matched_replies(spark, tables_dir).filter(F.col("status_code") == rp.OK)
                 .groupBy("request_id").agg(F.min("fetched_at").alias("_first")))
     requests = catalog_requests(spark, tables_dir).select("request_id", "category_id", "requested_at")
-    latency = requests.join(first_ok, "request_id").select(
-        "category_id", _seconds_between(F.col("requested_at"), F.col("_first")).alias("latency_s"))
+    latency = materialize(requests.join(first_ok, "request_id").select(
+        "category_id", _seconds_between(F.col("requested_at"), F.col("_first")).alias("latency_s")))
     basic = latency.groupBy("category_id").agg(F.count("*").alias("requests"), F.max("latency_s").alias("max_s"))
     pct = exact_percentiles(latency, ["category_id"], "latency_s", {"median_s": 0.5, "p95_s": 0.95})
     return basic.join(pct.drop("n"), basic["category_id"].eqNullSafe(pct["category_id"])).select(
