@@ -49,9 +49,15 @@ FILE_DAY = r"dt=(\d{4}-\d{2}-\d{2})"
 UPSERT_ORDER = ["captured_at", "source_file", "line_no"]
 
 
-def file_day(source_file):
-    """The publication day of a listing file, from the ``dt=`` part of its path."""
-    return F.to_date(F.regexp_extract(source_file, FILE_DAY, 1))
+def file_day(source_file, captured_at=None):
+    """The publication day of a listing file, from the ``dt=`` part of its path.
+
+    With ``captured_at`` given, a file whose path names no valid day falls back
+    to the capture date of each row, so every row belongs to some day's batch.
+    """
+    text = F.regexp_extract(source_file, FILE_DAY, 1)
+    named = F.try_to_date(F.when(text != "", text), "yyyy-MM-dd")
+    return named if captured_at is None else F.coalesce(named, F.to_date(captured_at))
 
 
 def _fs(spark: SparkSession, uri: str):
@@ -116,7 +122,8 @@ def listings_upsert(spark: SparkSession, tables_dir: str, table_uri: str | None
     # A range shuffle on (day, file, line) gives evenly sized tasks that each
     # cover one or a few days, so a busy day is split across many tasks and the
     # layout has about one file per task rather than one per task and day.
-    rows = listing_rows(spark, tables_dir).withColumn("file_day", file_day(F.col("source_file")))
+    rows = listing_rows(spark, tables_dir).withColumn(
+        "file_day", file_day(F.col("source_file"), F.col("captured_at")))
     rows.repartitionByRange("file_day", "source_file", "line_no").write.partitionBy("file_day").parquet(landing)
     staged = spark.read.parquet(landing)
     # The list of file days is bounded by the calendar, not by the data volume.

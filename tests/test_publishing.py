@@ -97,6 +97,23 @@ def test_remerging_a_day_changes_nothing(spark, built_tables, scratch):
     assert_same_rows(spark_rows(publishing.read_upserted(spark, table)), before)
 
 
+def test_files_without_a_day_are_merged_by_capture_date(spark, scratch):
+    folder = f"{scratch}/undated-tables"
+    extra = [
+        # Made-up lines from files whose path names no valid publication day.
+        ("D4", "Desk", "30", "4.1", "5", "1", "35", "29", "c3", datetime(2024, 1, 2, 10), "listings/manual/part-0.csv", 2),
+        ("A1", "Kettle v3", "13", "4.7", "8", "2", "14", "12", "c1", datetime(2024, 1, 4, 8),
+         "listings/dt=2024-13-45/part-0.csv", 2),
+    ]
+    rows = ROWS + extra
+    spark.createDataFrame(rows, ROW_SCHEMA).write.parquet(f"{folder}/listing_rows.parquet")
+    got = publishing.listings_upsert(spark, folder, table_uri=f"{scratch}/table")
+    want = latest_per_asin(pd.DataFrame(rows, columns=ROW_SCHEMA.fieldNames()))
+    assert_same_rows(spark_rows(got), want)
+    assert publishing.merged_versions(spark, f"{scratch}/table") == [
+        "2024-01-01", "2024-01-02", "2024-01-03", "2024-01-04"]
+
+
 def test_upsert_on_odd_tables(spark, data_root, scratch):
     tables = f"{data_root}/odd"
     got = publishing.listings_upsert(spark, tables, table_uri=f"{scratch}/table")
