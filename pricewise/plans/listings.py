@@ -46,7 +46,9 @@ def category_price_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per category: listings, priced listings, mean/median/min/max price and the share sold below list."""
     # The exact median passes over its input three times: checkpoint the current
     # listings once so the raw listing lines are scanned and aggregated only once.
-    cur = materialize(current_listings(listing_rows(spark, tables_dir)))
+    # Only the columns the summary uses travel through the shuffle and the checkpoint.
+    latest = current_rows(listing_rows(spark, tables_dir), [PRICE, LIST, "category_id"])
+    cur = materialize(type_numbers(latest).select("asin", "category_id", PRICE, LIST))
     price, list_price = F.col(PRICE), F.col(LIST)
     priced = price > 0
     both = priced & (list_price > 0)
