@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 
 import numpy as np
 import regex
 
 #: Unicode white space.
-WHITE = "\t-\r \x85\xa0  -     　"
+WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Where byte-level BPE of this family splits a text before merging.
 SPLIT = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{WHITE}\p{{L}}\p{{N}}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 #: Longer stretches that end where pieces of SPLIT end, whatever surrounds them.
@@ -29,7 +30,7 @@ def byte_letters() -> dict[int, str]:
 class Known(dict):
     """What ``find`` gives for each word seen so far; starts anew when ``size`` words are known."""
 
-    def __init__(self, find, size: int = 400_000, longest: int = 64):
+    def __init__(self, find, size: int = 500_000, longest: int = 64):
         super().__init__()
         self.find, self.size, self.longest = find, size, longest
 
@@ -68,3 +69,43 @@ class TextEncoder:
         if any(token in text for token in self.special):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         return b"".join(map(self.known.__getitem__, WORD.findall(text)))
+
+
+class MergeOrder:
+    """Which tokens can stand side by side, from the rank of every token's bytes."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+        self.apart = lru_cache(200_000)(self._apart)
+        self.edge = lru_cache(None)(self._edge)
+
+    def halves(self, token: bytes) -> tuple[bytes, bytes]:
+        """The two tokens whose merge makes ``token``."""
+        parts = [token[k:k + 1] for k in range(len(token))]
+        while len(parts) > 2:
+            _, k = min((self.ranks.get(a + b, len(self.ranks)), k) for k, (a, b) in enumerate(zip(parts, parts[1:])))
+            parts[k:k + 2] = [parts[k] + parts[k + 1]]
+        return parts[0], parts[1]
+
+    def _edge(self, token: bytes, side: int) -> list[tuple[bytes, float]]:
+        """What stood at one edge of ``token`` while it was merged, with the rank that ended each."""
+        found = [(token, len(self.ranks))]
+        if len(token) > 1:
+            (inner, _), *rest = self.edge(self.halves(token)[side], side)
+            found += [(inner, self.ranks[token]), *rest]
+        return found
+
+    def _apart(self, left: bytes, right: bytes) -> bool:
+        """Whether merging leaves a boundary between the two tokens.
+
+        Merges happen in the order of ranks, from the left where ranks are
+        equal. Two neighbours across the boundary merge if their joint rank
+        comes before the merge that takes either of them away.
+        """
+        rank_of, others = self.ranks.get, self.edge(right, 0)
+        for a, a_until in self.edge(left, 1):
+            for b, b_until in others:
+                rank = rank_of(a + b, a_until)
+                if rank < a_until and rank <= b_until:
+                    return False
+        return True

@@ -7,10 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewise.llm.byte_codec import coding_digests
 from pricewise.llm.exact_dedup import exact_duplicates
 from pricewise.llm.packing import pack_documents
+from pricewise.llm.pages import extract_text
 from pricewise.llm.quality import fit_quality, score_quality
 from pricewise.llm.simhash import simhash_groups
+from pricewise.llm.storage import stored
+from pricewise.llm.token_counts import count_tokens
+from pricewise.llm.token_files import read_token_files, write_token_files
+from pricewise.llm.vectors import near_vectors
+from pricewise.session import new_work_dir
 from pricewise.sources.tables import read_table
 
 #: Documents whose score reaches this are kept.
@@ -51,3 +58,32 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place every document in a training sequence of 1024 tokens."""
     return pack_documents(read_table(spark, tables_dir, "documents"), tokenizer("byte_bpe_50k.json"),
                           capacity=1024, end_id=2).drop("token_ids")
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document, whether they pass 1024, and the characters that fit into 1024."""
+    return (count_tokens(read_table(spark, tables_dir, "documents"), tokenizer("byte_bpe_50k.json"), budget=1024)
+            .select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"), "fitting_chars"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    return coding_digests(read_table(spark, tables_dir, "documents"), tokenizer("byte_bpe_50k.tiktoken"))
+
+
+def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents to token files, and return where each lies, with a checksum of its ids as read back."""
+    path = new_work_dir(spark, "token-files")
+    write_token_files(read_table(spark, tables_dir, "documents"), path, tokenizer("byte_bpe_50k.json"), end_id=0)
+    return stored(read_token_files(spark, path).select(
+        F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32")), "token-index", 16)
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of 0.98 or more."""
+    return near_vectors(read_table(spark, tables_dir, "embeddings"), threshold=0.98)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page with its length in characters."""
+    return extract_text(read_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
