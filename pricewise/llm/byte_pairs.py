@@ -30,7 +30,7 @@ def byte_letters() -> dict[int, str]:
 class Known(dict):
     """What ``find`` gives for each word seen so far; starts anew when ``size`` words are known."""
 
-    def __init__(self, find, size: int = 500_000, longest: int = 64):
+    def __init__(self, find, size: int = 1_000_000, longest: int = 64):
         super().__init__()
         self.find, self.size, self.longest = find, size, longest
 
@@ -71,6 +71,12 @@ class TextEncoder:
         return b"".join(map(self.known.__getitem__, WORD.findall(text)))
 
 
+@lru_cache(1)
+def text_encoder(tokenizer_file: str) -> TextEncoder:
+    """One encoder for all tasks of a Python process, which so keeps the words it knows."""
+    return TextEncoder(tokenizer_file)
+
+
 class MergeOrder:
     """Which tokens can stand side by side, from the rank of every token's bytes."""
 

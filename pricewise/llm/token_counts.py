@@ -6,6 +6,7 @@ import json
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate
 from operator import sub
 
@@ -91,6 +92,12 @@ class PrefixCounter:
         return np.concatenate([*found, self.plain_steps(text[start:])])
 
 
+@lru_cache(1)
+def prefix_counter(tokenizer_file: str) -> PrefixCounter:
+    """One counter for all tasks of a Python process, which so keeps the words it knows."""
+    return PrefixCounter(tokenizer_file)
+
+
 def longest_prefix(steps: np.ndarray, budget: int) -> int:
     """The most characters from the start of a text that have at most ``budget`` tokens."""
     fits = np.flatnonzero(np.cumsum(steps, dtype="i8") <= budget)
@@ -117,7 +124,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, budget: int = 1024, keep_
     Returns ``id_col, n_bytes, n_tokens, fitting_chars`` and perhaps ``steps``.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PrefixCounter(tokenizer_file)
+        counter = prefix_counter(tokenizer_file)
         for ids, texts in slices(batches):
             steps = [counter.steps(text) for text in texts]
             totals = [int(s.sum(dtype="i8")) for s in steps]
