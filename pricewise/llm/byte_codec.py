@@ -6,6 +6,7 @@ import base64
 import codecs
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +42,7 @@ class Transducer:
     their edges are made when first met, and anew when there are ``size``.
     """
 
-    def __init__(self, ranks: dict[bytes, int], size: int = 100_000):
+    def __init__(self, ranks: dict[bytes, int], size: int = 200_000):
         self.ranks, self.order, self.size = ranks, MergeOrder(ranks), size
         self.growing = {token[:k] for token in ranks for k in range(1, len(token))}
         self.reset()
@@ -99,13 +100,19 @@ class Codec:
         yield state.decode(b"", True)
 
 
+@lru_cache(1)
+def codec_of(ranks_file: str) -> Codec:
+    """One codec for all tasks of a Python process, which so keeps its states and the words it knows."""
+    return Codec(ranks_file)
+
+
 def encode_documents(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The ids of each whole text, as ``id_col, token_ids`` (little-endian unsigned 32-bit integers).
 
     NULL and empty texts have no ids. Each row is encoded, also with a repeated or NULL id.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(ranks_file)
+        codec = codec_of(ranks_file)
         for keys, texts in slices(batches):
             yield pa.record_batch([pa.array(keys, pa.int64()), pa.array(
                 [codec.encode(text).tobytes() for text in texts], pa.binary())], ["id", "token_ids"])
@@ -117,7 +124,7 @@ def encode_documents(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", t
 def decode_documents(encoded: DataFrame, ranks_file: str, id_col: str = "doc_id") -> DataFrame:
     """The text of each row of ``encode_documents``, as ``id_col, text``."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(ranks_file)
+        codec = codec_of(ranks_file)
         for keys, ids in slices(batches):
             yield pa.record_batch([pa.array(keys, pa.int64()), pa.array(
                 ["".join(codec.decode(np.frombuffer(raw or b"", "<u4"))) for raw in ids], pa.string())], ["id", "text"])
@@ -133,7 +140,7 @@ def coding_digests(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", tex
     over the decoded text in UTF-8. NULL counts as empty.
     """
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(ranks_file)
+        codec = codec_of(ranks_file)
         for keys, texts in slices(batches):
             rows = []
             for text in texts:
