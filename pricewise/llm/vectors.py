@@ -140,7 +140,8 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98, id_col: str = "vec
     classes = stored(rows.filter("digest IS NOT NULL").groupBy("label", "digest")
                      .agg(F.min("id").alias("first"), F.count("*").alias("copies")), "distinct-vectors")
     single = rows.join(classes.select(F.col("first").alias("id"), "copies"), "id").select("id", "label", "copies", "vector")
-    bits = min(16, max(0, (classes.count() // cell_rows).bit_length()))
+    largest = classes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    bits = min(16, (largest // cell_rows).bit_length())
     names = ["label", "size", "cell", "home", "id", "copies", "vector", "code", "factor"]
     placed = stored(single.mapInArrow(place, "label string, size long, cell long, home boolean, id long, copies long, "
                                              "vector binary, code binary, factor double"), "placed-vectors")
