@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricewise.llm.byte_pairs import TextEncoder
+from pricewise.llm.byte_pairs import text_encoder
 from pricewise.llm.storage import partitions, slices, stored
 
 #: Pieces ``first`` to ``first + n - 1`` of one length lie at ``offset`` of ``n`` sequences from ``sequence`` on.
@@ -83,7 +83,7 @@ def pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, id_
     Only longer documents are cut; their first piece takes the remainder.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = TextEncoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
+        encoder, end = text_encoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
         for ids, texts in slices(batches):
             rows = []
             for doc, text in zip(ids, texts):

@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewise.llm.byte_pairs import TextEncoder
+from pricewise.llm.byte_pairs import text_encoder
 from pricewise.llm.storage import BATCH_ROWS, slices
 
 BLOCKS = ("shard int, block int, first long, bits int, ids array<long>, lengths array<long>, payload binary")
@@ -48,7 +48,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     first; rows with equal ids follow each other in any order.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = TextEncoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
+        encoder, end = text_encoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
         bits = max(encoder.tokenizer.get_vocab_size() - 1, end_id, 1).bit_length()
         shard, block, first, held, waiting = TaskContext.get().partitionId(), 0, 0, 0, []
 
