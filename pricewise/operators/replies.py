@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewise import functions as fx
-from pricewise.schema import LISTING_FIELDS, REPLY_BODY_SCHEMA
+from pricewise.schema import LISTING_FIELDS, PRODUCT_STRUCT
 
 OK = 200
 
@@ -36,8 +36,17 @@ def failed_replies(responses: DataFrame, columns: list[str] | None = None) -> Da
 
 
 def products_array(body):
-    """The ``data.products`` array of a body, NULL when the body is not valid JSON with such an array."""
-    return F.from_json(body, REPLY_BODY_SCHEMA, {"mode": "PERMISSIVE"})["data"]["products"]
+    """The ``data.products`` array of a body, NULL when the whole body is not valid JSON with such an array.
+
+    The parser stops at the end of the first value, so the body is read as the
+    only element of an array, which text after it would break. Elements are read
+    as text first; those that are not objects become NULL and leave the others.
+    """
+    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+    whole = F.from_json(F.concat(F.lit('{"v":['), body, F.lit("]}")),
+                        "v array<struct<data:struct<products:array<string>>>>", strict)["v"]
+    elements = F.when(F.size(whole) == 1, whole[0]["data"]["products"])
+    return F.transform(elements, lambda text: F.when(text.startswith("{"), F.from_json(text, PRODUCT_STRUCT, strict)))
 
 
 def explode_products(replies: DataFrame, keep: list[str]) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,50 +68,47 @@ def _fs(spark: SparkSession, uri: str):
     return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def _merges(spark: SparkSession, table_uri: str, day: str = "*") -> list[str]:
+    """Folders of the committed merges, found with one glob over their commit markers."""
+    _, fs = _fs(spark, table_uri)
+    found = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table_uri}/day={day}/merge=*/_SUCCESS"))
+    return sorted(s.getPath().getParent().toString() for s in found or [])
+
+
 def merged_versions(spark: SparkSession, table_uri: str) -> list[str]:
-    """Days already merged into the table, in order (one committed snapshot folder per day).
+    """Days with merged rows, in order."""
+    return sorted({uri.rpartition("/day=")[2].partition("/")[0] for uri in _merges(spark, table_uri)})
 
-    A single glob over the commit markers, so the cost is one listing call
-    however many days the table holds, also on object stores.
-    """
-    path, fs = _fs(spark, table_uri)
-    if not fs.exists(path):
-        return []
-    jvm = spark.sparkContext._jvm
-    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{table_uri}/day=*/_SUCCESS")) or []
-    return sorted(s.getPath().getParent().getName()[len("day="):] for s in found)
+
+def _latest(rows: DataFrame) -> DataFrame:
+    """Per asin the row that is newest by ``(captured_at, source_file, line_no)``."""
+    rest = [c for c in rows.columns if c not in ("asin", *UPSERT_ORDER)]
+    best = rows.groupBy("asin").agg(F.max(F.struct(*UPSERT_ORDER, *rest)).alias("_r"))
+    return best.select("asin", *[F.col(f"_r.{c}").alias(c) for c in rows.columns if c != "asin"])
 
 
-def read_upserted(spark: SparkSession, table_uri: str, schema: T.StructType | None = None,
-                  days: list[str] | None = None) -> DataFrame | None:
-    """The table after the last merged day, or None when nothing is merged yet."""
-    days = merged_versions(spark, table_uri) if days is None else days
-    if not days:
-        return None
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(f"{table_uri}/day={days[-1]}")
+def read_upserted(spark: SparkSession, table_uri: str) -> DataFrame | None:
+    """The table over all merges, or None when nothing is merged yet."""
+    merges = _merges(spark, table_uri)
+    return _latest(spark.read.parquet(*merges)) if merges else None
 
 
 def merge_day(spark: SparkSession, table_uri: str, day: str, day_rows: DataFrame) -> bool:
-    """Merge one day's listing rows into the table keyed by asin; False when the day was merged before.
+    """Merge listing rows of one day into the table keyed by asin; False when they are all merged already.
 
-    A row replaces the stored one when it is newer by ``(captured_at,
-    source_file, line_no)``; older rows, late captures included, never do.
-    Each merge writes a complete snapshot for its day and never touches an
-    earlier one, so a crash mid-write leaves the previous snapshot intact and
-    a rerun of a merged day is a no-op.
+    A merge writes only the newest row per product among its own rows; readers
+    take the newest over all merges. So days may come in any order, files may
+    follow for a merged day, and a repeat or a crash changes nothing.
     """
-    done = merged_versions(spark, table_uri)
-    if day in done:
-        return False
     fields = [c for c in LISTING_FIELDS if c != "asin"] + ["category_id"] + UPSERT_ORDER
-    incoming = type_numbers(keyed_rows(day_rows).select("asin", *fields))
-    stored = read_upserted(spark, table_uri, schema=incoming.schema, days=done)
-    both = incoming if stored is None else incoming.unionByName(stored.select("asin", *fields))
-    rest = [c for c in fields if c not in UPSERT_ORDER]
-    merged = both.groupBy("asin").agg(F.max(F.struct(*UPSERT_ORDER, *rest)).alias("_r")).select(
-        "asin", *[F.col(f"_r.{c}").alias(c) for c in fields])
-    merged.write.mode("overwrite").parquet(f"{table_uri}/day={day}")
+    incoming = _latest(type_numbers(keyed_rows(day_rows).select("asin", *fields)))
+    before = _merges(spark, table_uri, day)
+    if before:
+        keys = ["asin", *UPSERT_ORDER]
+        incoming = incoming.join(spark.read.parquet(*before).select(*keys), keys, "left_anti")
+        if incoming.isEmpty():
+            return False
+    incoming.write.parquet(f"{table_uri}/day={day}/merge={uuid.uuid4().hex}")
     return True
 
 

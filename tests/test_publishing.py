@@ -134,3 +134,17 @@ def test_publish_roundtrip_keeps_every_row(spark, built_tables, scratch):
     assert_same_rows(spark_rows(back), spark_rows(direct.select(*LISTING_FIELDS, "category_id", "captured_at")))
     got = rows_of(back.toPandas(), ["asin"])
     assert sorted(got) == [("A1",), ("B2",), ("C3",)]
+
+
+def test_days_out_of_order_and_late_files_lose_nothing(spark, built_tables, scratch):
+    table = f"{scratch}/table"
+    rows = spark.read.parquet(f"{built_tables}/listing_rows.parquet")
+    day = publishing.file_day(rows["source_file"]).cast("string")
+    for name in ("2024-01-01", "2024-01-03", "2024-01-02"):
+        publishing.merge_day(spark, table, name, rows.filter(day == name))
+    # A made-up line of a file that follows for a merged day.
+    late = [("Z9", "Lamp", "9", "4.0", "1", "1", "10", "8", "c1", datetime(2024, 1, 1, 9), "listings/late/part-0.csv", 2)]
+    assert publishing.merge_day(spark, table, "2024-01-01", rows.filter(day == "2024-01-01").unionByName(
+        spark.createDataFrame(late, ROW_SCHEMA))) is True
+    want = latest_per_asin(pd.DataFrame(ROWS + late, columns=ROW_SCHEMA.fieldNames()))
+    assert_same_rows(spark_rows(publishing.read_upserted(spark, table).select(*LISTING_FIELDS, "category_id", "captured_at")), want)

@@ -229,3 +229,13 @@ def test_numeric_defaults(spark, tables):
         expected[(rid, pos)] = (rating if rating is not None else 0.0, offers if offers is not None else 0)
     assert got == expected
     assert all(not math.isnan(r) for r, _ in got.values())
+
+
+def test_only_whole_json_and_object_elements_count(spark):
+    # Made-up bodies: text after the JSON, single quotes, and elements that are no objects.
+    from pricewise.operators.replies import explode_products
+    good = '{"data":{"products":[{"asin":"A"},"text",7,null,{"asin":"B","product_price":"$1.50"}]}}'
+    bodies = [good, good + " trailing", good.replace('"', "'"), good + good, "oops", "{}", None, good[:40]]
+    rows = spark.createDataFrame(list(enumerate(bodies)), "response_id long, body string")
+    found = [(r["response_id"], r["position"], r["asin"]) for r in explode_products(rows, ["response_id"]).collect()]
+    assert sorted(found) == [(0, 0, "A"), (0, 4, "B")]
