@@ -23,7 +23,7 @@ from pricewise.operators.listings import (
 )
 from pricewise.operators.quantiles import exact_percentiles
 from pricewise.schema import DOUBLE_FIELDS, LISTING_FIELDS, NUMERIC_FIELDS, WHOLE_FIELDS
-from pricewise.session import materialize
+from pricewise.session import materialize, new_work_dir
 from pricewise.sources.tables import catalog_categories, listing_rows
 
 PRICE, LIST = "product_price", "product_original_price"
@@ -299,3 +299,39 @@ def split_valid_lines(lines: DataFrame, clean_uri: str, quarantine_uri: str) ->
     checked = validate_lines(lines)
     checked.filter("valid").drop("valid", "issues").write.mode("overwrite").parquet(clean_uri)
     checked.filter(~F.col("valid")).drop("valid").write.mode("overwrite").parquet(quarantine_uri)
+
+
+def stale_listings(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """Products last captured more than ``days`` days before the newest capture of their category."""
+    rows = listing_rows(spark, tables_dir)
+    newest = rows.groupBy("category_id").agg(F.max("captured_at").alias("newest_captured_at"))
+    last = keyed_rows(rows).groupBy("asin").agg(
+        F.max(F.struct("captured_at", "source_file", "line_no", "category_id")).alias("_r"))
+    return (last.select("asin", "_r.category_id", F.col("_r.captured_at").alias("last_captured_at"))
+            .join(newest, "category_id")
+            .filter(F.col("newest_captured_at") > F.col("last_captured_at") + F.expr(f"INTERVAL {24 * days} HOURS"))
+            .select("asin", "category_id", "last_captured_at", "newest_captured_at",
+                    F.timestamp_diff("DAY", "last_captured_at", "newest_captured_at").cast("int").alias("days_behind")))
+
+
+def competitor_undercut_report(spark: SparkSession, tables_dir: str, undercut_uri: str | None = None) -> DataFrame:
+    """Per category and day, how many listings have a lower competing offer, and by how much.
+
+    The undercut listings themselves are written to ``undercut_uri``.
+    """
+    latest = (keyed_rows(listing_rows(spark, tables_dir)).groupBy("asin", F.to_date("captured_at").alias("day"))
+              .agg(F.max(F.struct("captured_at", "source_file", "line_no", "category_id", "product_price",
+                                  "product_minimum_offer_price")).alias("_r")))
+    compared = F.coalesce((F.col("price") > 0) & (F.col("lowest_offer") > 0), F.lit(False))
+    listings = materialize(latest.select(
+        "asin", "day", "_r.category_id", fx.text_to_double(F.col("_r.product_price")).alias("price"),
+        fx.text_to_double(F.col("_r.product_minimum_offer_price")).alias("lowest_offer"))
+        .withColumn("compared", compared)
+        .withColumn("undercut", F.col("compared") & (F.col("lowest_offer") < F.col("price"))))
+    (listings.filter("undercut").select("asin", "day", "price", "lowest_offer")
+     .write.parquet(undercut_uri or new_work_dir(spark, "undercut-listings")))
+    gap = F.when(F.col("undercut"), F.col("price") - F.col("lowest_offer"))
+    return listings.groupBy("category_id", "day").agg(
+        F.count("*").alias("listings"), F.count_if("compared").alias("compared"), F.count_if("undercut").alias("undercut"),
+        F.try_divide(F.count_if("undercut"), F.count_if("compared")).alias("undercut_share"),
+        F.avg(gap).alias("mean_gap"), F.avg(gap / F.col("price") * 100).alias("mean_gap_percentage"))

@@ -244,3 +244,17 @@ def price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
         "asin", "fetched_at", "response_id", "position", "old_price", F.col("price").alias("new_price"),
         F.when(F.col("old_price") != 0, (F.col("price") - F.col("old_price")) / F.col("old_price") * F.lit(100.0))
         .alias("change_pct"))
+
+
+def product_price_elasticity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product, the least-squares slope of log sales on log price over its sightings."""
+    products = rp.normalize_products(rp.reply_products(catalog_responses(spark, tables_dir),
+                                                       ["response_id", "category_id", "fetched_at"]))
+    seen = products.filter(~fx.is_blank(F.col("asin")) & (F.col("product_price") > 0) & (F.col("sales_volume") > 0))
+    x, y = F.ln("product_price"), F.ln("sales_volume")
+    fitted = seen.groupBy("asin").agg(
+        F.max_by("category_id", F.struct("fetched_at", "response_id")).alias("category_id"), F.count("*").alias("sightings"),
+        F.count_distinct("product_price").alias("prices"), F.regr_slope(y, x).alias("slope"), F.regr_intercept(y, x).alias("level"))
+    several = F.col("prices") > 1
+    return fitted.select("asin", "category_id", "sightings", "prices", F.when(several, F.col("slope")).alias("elasticity"),
+                         F.when(several, F.col("level")).alias("intercept"))

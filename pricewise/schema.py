@@ -83,8 +83,3 @@ DEMAND_LABEL = "sales"
 # The product object of a catalog reply, reduced to the listing fields; every
 # leaf is read as text so numbers and strings both come through as written.
 PRODUCT_STRUCT = T.StructType([T.StructField(name, T.StringType()) for name in LISTING_FIELDS])
-REPLY_BODY_SCHEMA = T.StructType([
-    T.StructField("data", T.StructType([
-        T.StructField("products", T.ArrayType(PRODUCT_STRUCT)),
-    ])),
-])

@@ -239,3 +239,20 @@ def test_only_whole_json_and_object_elements_count(spark):
     rows = spark.createDataFrame(list(enumerate(bodies)), "response_id long, body string")
     found = [(r["response_id"], r["position"], r["asin"]) for r in explode_products(rows, ["response_id"]).collect()]
     assert sorted(found) == [(0, 0, "A"), (0, 4, "B")]
+
+
+def test_elasticity_is_the_slope_of_logs(spark, data_root):
+    import numpy as np
+    from pricewise.plans import replies
+    tables = f"{data_root}/sf0.01"
+    seen = replies.normalize_listings(spark, tables).filter("trim(asin) <> '' AND product_price > 0 AND sales_volume > 0").toPandas()
+    found = {r["asin"]: r for r in replies.product_price_elasticity(spark, tables).collect()}
+    assert set(found) == set(seen["asin"])
+    for asin, rows in seen.groupby("asin"):
+        row, prices = found[asin], rows["product_price"].nunique()
+        assert (row["sightings"], row["prices"]) == (len(rows), prices)
+        if prices == 1:
+            assert row["elasticity"] is None and row["intercept"] is None
+        else:
+            slope, level = np.polyfit(np.log(rows["product_price"].astype(float)), np.log(rows["sales_volume"].astype(float)), 1)
+            assert np.allclose([row["elasticity"], row["intercept"]], [slope, level], rtol=1e-6, atol=1e-6)
