@@ -8,7 +8,6 @@ return the columns of ``docs``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricewise.llm import jobs
 from pricewise.llm.exact_dedup import exact_duplicates
