@@ -18,11 +18,10 @@ from pricewise.operators.listings import (
     distinct_lines,
     keyed_rows,
     type_numbers,
-    typed_lines,
     zeros_to_null as null_zeros,
 )
 from pricewise.operators.quantiles import exact_percentiles
-from pricewise.schema import DOUBLE_FIELDS, LISTING_FIELDS, NUMERIC_FIELDS, WHOLE_FIELDS
+from pricewise.schema import LISTING_FIELDS, NUMERIC_FIELDS, WHOLE_FIELDS
 from pricewise.session import materialize, new_work_dir
 from pricewise.sources.tables import catalog_categories, listing_rows
 
