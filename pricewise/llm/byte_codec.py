@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewise.llm.byte_pairs import SPLIT, WORD, Known, MergeOrder
+from pricewise.llm.byte_pairs import WORD, MergeOrder, known_words
 from pricewise.llm.storage import slices, stored
 
 
@@ -24,7 +24,7 @@ def read_ranks(ranks_file: str) -> dict[bytes, int]:
 
 
 class State:
-    """Where the next token can start: bytes read since, the token before, and tokens not yet emitted."""
+    """Where the next token can start: bytes read since, the token before, and ids not yet emitted."""
 
     __slots__ = ("starts", "edges")
 
@@ -33,11 +33,11 @@ class State:
 
 
 class Transducer:
-    """Reads bytes and emits tokens as soon as no later byte can change them.
+    """Reads bytes and emits the ids of tokens as soon as no later byte can change them.
 
     A state keeps each place from which a token may still grow. A byte
     completes exactly one token that can stand after the one before it, drops
-    the places from which no token grows on, and emits the tokens that all
+    the places from which no token grows on, and emits the ids that all
     remaining ones share. That is after one token's length at most. States and
     their edges are made when first met, and anew when there are ``size``.
     """
@@ -45,6 +45,7 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int], size: int = 200_000):
         self.ranks, self.order, self.size = ranks, MergeOrder(ranks), size
         self.growing = {token[:k] for token in ranks for k in range(1, len(token))}
+        self.letters = [bytes([byte]) for byte in range(256)]
         self.reset()
 
     def reset(self) -> None:
@@ -52,27 +53,38 @@ class Transducer:
         self.states = {self.first.starts: self.first}
 
     def edge(self, state: State, byte: int) -> tuple[State, tuple]:
-        grown = [(read + bytes([byte]), before, kept) for read, before, kept in state.starts]
-        token, kept = next((read, kept) for read, before, kept in grown
-                           if read in self.ranks and (not before or self.order.apart(before, read)))
-        starts = [start for start in grown if start[0] in self.growing] + [(b"", token, (*kept, token))]
-        sure = 0
-        while all(len(s[2]) > sure and s[2][sure] == starts[0][2][sure] for s in starts):
+        letter, ranks, growing, apart = self.letters[byte], self.ranks, self.growing, self.order.apart
+        starts, last = [], None
+        for read, before, kept in state.starts:
+            read += letter
+            if last is None and read in ranks and (not before or apart(before, read)):
+                last = b"", read, (*kept, ranks[read])
+            if read in growing:
+                starts.append((read, before, kept))
+        starts.append(last)
+        shared, sure = starts[0][2], 0
+        while sure < len(shared) and all(kept[sure:sure + 1] == shared[sure:sure + 1] for _, _, kept in starts):
             sure += 1
-        emitted = starts[0][2][:sure]
-        starts = tuple((read, before, kept[sure:]) for read, before, kept in starts)
+        if sure:
+            starts = [(read, before, kept[sure:]) for read, before, kept in starts]
         if len(self.states) >= self.size:
             self.reset()
-        found = state.edges[byte] = self.states.setdefault(starts, State(starts)), emitted
+        places = tuple(starts)
+        target = self.states.get(places)
+        if target is None:
+            target = self.states[places] = State(places)
+        found = state.edges[byte] = target, shared[:sure]
         return found
 
-    def tokens(self, piece: bytes) -> list[bytes]:
-        """The tokens of a piece that is merged on its own."""
+    def ids(self, piece: bytes) -> list[int]:
+        """The ids of a piece that is merged on its own."""
         state, out = self.first, []
         for byte in piece:
             state, emitted = state.edges.get(byte) or self.edge(state, byte)
-            out += emitted
-        return out + list(state.starts[-1][2])
+            if emitted:
+                out += emitted
+        out += state.starts[-1][2]
+        return out
 
 
 class Codec:
@@ -82,8 +94,7 @@ class Codec:
         self.ranks = read_ranks(ranks_file)
         self.transducer = Transducer(self.ranks)
         self.bytes = {rank: token for token, rank in self.ranks.items()}
-        self.known = Known(lambda word: np.array([self.ranks[token] for piece in SPLIT.findall(word)
-                                                  for token in self.transducer.tokens(piece.encode())], "<u4").tobytes())
+        self.known = known_words(lambda piece: np.array(self.transducer.ids(piece.encode()), "<u4").tobytes())
 
     def encode(self, text: str | None) -> np.ndarray:
         """Each piece of the split pattern on its own; strings of special tokens are ordinary text."""

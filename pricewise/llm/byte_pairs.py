@@ -30,7 +30,7 @@ def byte_letters() -> dict[int, str]:
 class Known(dict):
     """What ``find`` gives for each word seen so far; starts anew when ``size`` words are known."""
 
-    def __init__(self, find, size: int = 1_000_000, longest: int = 64):
+    def __init__(self, find, size: int = 500_000, longest: int = 64):
         super().__init__()
         self.find, self.size, self.longest = find, size, longest
 
@@ -43,6 +43,12 @@ class Known(dict):
         return found
 
 
+def known_words(find) -> Known:
+    """For each word, the joined bytes that ``find`` gives for its pieces; many words share a piece."""
+    pieces = Known(find)
+    return Known(lambda word: b"".join(map(pieces.__getitem__, SPLIT.findall(word))))
+
+
 class TextEncoder:
     """Encodes texts with a tokenizers file, without begin or end tokens.
 
@@ -57,11 +63,11 @@ class TextEncoder:
         self.model = self.tokenizer.model
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.letters = byte_letters()
-        self.known = Known(self.word_ids)
+        self.known = known_words(self.piece_ids)
 
-    def word_ids(self, word: str) -> bytes:
-        pieces = (piece.encode().decode("latin-1").translate(self.letters) for piece in SPLIT.findall(word))
-        return np.array([token.id for piece in pieces for token in self.model.tokenize(piece)], "<u4").tobytes()
+    def piece_ids(self, piece: str) -> bytes:
+        letters = piece.encode().decode("latin-1").translate(self.letters)
+        return np.array([token.id for token in self.model.tokenize(letters)], "<u4").tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit integers; none for an empty text or NULL."""

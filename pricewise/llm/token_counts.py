@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewise.llm.byte_pairs import SPLIT, WHITE, WORD, Known, MergeOrder, byte_letters
+from pricewise.llm.byte_pairs import WHITE, WORD, MergeOrder, byte_letters, known_words
 from pricewise.llm.storage import slices, stored
 
 RUN = re.compile(f"[{WHITE}]{{2,}}(?=[^{WHITE}])")
@@ -38,31 +38,27 @@ class PrefixCounter:
         self.ranks = {b"".join(map(letters.__getitem__, token)): rank for token, rank in described["model"]["vocab"].items()
                       if token not in self.special}
         self.longest, self.order = max(map(len, self.ranks)), MergeOrder(self.ranks)
-        self.known = Known(self.word_steps)
+        self.known = known_words(self.piece_steps)
 
     def piece_counts(self, piece: bytes) -> list[int]:
         """The number of tokens of the first 0, 1, 2 ... bytes of a piece that is merged on its own."""
         counts, last, ranks, apart = [0], [b""], self.ranks, self.order.apart
         for end in range(1, len(piece) + 1):
-            for start in range(max(0, end - self.longest), end):
-                token = piece[start:end]
-                if token in ranks and (not start or apart(last[start], token)):
-                    counts.append(counts[start] + 1)
-                    last.append(token)
-                    break
+            start = max(0, end - self.longest)
+            while (token := piece[start:end]) not in ranks or start and not apart(last[start], token):
+                start += 1
+            counts.append(counts[start] + 1)
+            last.append(token)
         return counts
 
-    def word_steps(self, word: str) -> bytes:
-        """By how much each character of a word changes the count, as 16-bit integers."""
-        found = array("h")
-        for piece in SPLIT.findall(word):
-            counts = self.piece_counts(piece.encode())
-            if piece in ("'re", "'ve", "'ll"):
-                counts[2] = 2  # without its last letter it is no contraction but a sign and a letter
-            if not piece.isascii():
-                counts = [0, *map(counts.__getitem__, accumulate(len(c.encode()) for c in piece))]
-            found.extend(map(sub, counts[1:], counts))
-        return found.tobytes()
+    def piece_steps(self, piece: str) -> bytes:
+        """By how much each character of a piece changes the count, as 16-bit integers."""
+        counts = self.piece_counts(piece.encode())
+        if piece in ("'re", "'ve", "'ll"):
+            counts[2] = 2  # without its last letter it is no contraction but a sign and a letter
+        if not piece.isascii():
+            counts = [0, *map(counts.__getitem__, accumulate(len(c.encode()) for c in piece))]
+        return array("h", map(sub, counts[1:], counts)).tobytes()
 
     def plain_steps(self, text: str) -> np.ndarray:
         steps = np.frombuffer(b"".join(map(self.known.__getitem__, WORD.findall(text))), "i2")
