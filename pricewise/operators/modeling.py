@@ -15,7 +15,8 @@ import math
 from dataclasses import dataclass, field
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import (GBTRegressionModel, GBTRegressor, LinearRegression, LinearRegressionModel,
+                                   RandomForestRegressionModel, RandomForestRegressor)
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,8 @@ from pricewise.schema import DEMAND_FEATURES, DEMAND_LABEL, PRICE_FEATURES, PRIC
 
 FEATURE_SETS = {"price": (PRICE_FEATURES, PRICE_LABEL), "demand": (DEMAND_FEATURES, DEMAND_LABEL)}
 
+MODEL_KINDS = {kind.__name__: kind for kind in (LinearRegressionModel, RandomForestRegressionModel, GBTRegressionModel)}
+
 
 def feature_columns(price: Column | None = None) -> dict[str, Column]:
     """Every model feature as a double column over a typed listing; ``price`` overrides the price."""
@@ -129,10 +132,17 @@ class FittedRegressor:
         return self.model.transform(self.vectors(df)).drop("features")
 
     def save(self, uri: str) -> None:
-        self.model.write().overwrite().save(f"{uri}/model")
+        """Keep the model and its train statistics in the new folder ``uri``."""
+        self.model.save(f"{uri}/model")
         spark = SparkSession.getActiveSession()
         spark.createDataFrame([(self.scaling.to_json(), type(self.model).__name__)], "scaling string, kind string") \
-            .coalesce(1).write.mode("overwrite").json(f"{uri}/scaling")
+            .coalesce(1).write.json(f"{uri}/scaling")
+
+
+def load_regressor(spark: SparkSession, uri: str) -> FittedRegressor:
+    """The model kept at ``uri`` by ``FittedRegressor.save``, ready to score without fitting again."""
+    kept = spark.read.schema("scaling string, kind string").json(f"{uri}/scaling").first()
+    return FittedRegressor(FeatureScaling.from_json(kept["scaling"]), MODEL_KINDS[kept["kind"]].load(f"{uri}/model"))
 
 
 def fit_regressor(frame: DataFrame, names: list[str], estimator, partitions: int | None = None) -> FittedRegressor:

@@ -281,23 +281,23 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     for name in NUMERIC_FIELDS:
         raw = F.col(name)
         parsed = (fx.text_to_whole(raw, WHOLE_FIELDS[name]) if name in WHOLE_FIELDS else fx.text_to_double(raw))
-        checks.append(F.when(fx.is_blank(raw), F.lit(f"null_{name}"))
+        checks.append(F.when(raw.isNull() | (raw == ""), F.lit(f"null_{name}"))
                        .when(parsed.isNull(), F.lit(f"bad_{name}")))
     issues = F.filter(F.array(*checks), lambda x: x.isNotNull())
     return lines.withColumn("issues", issues).withColumn("valid", F.size("issues") == 0)
 
 
-def listing_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every distinct line with its validity and the reasons it would be quarantined."""
-    lines = _lines(spark, tables_dir, LISTING_FIELDS)
-    return validate_lines(lines).select(*LINE_KEY, "asin", "valid", "issues")
+def listing_validation(spark: SparkSession, tables_dir: str, out_uri: str | None = None) -> DataFrame:
+    """Every distinct line with its validity and the reasons for its quarantine.
 
-
-def split_valid_lines(lines: DataFrame, clean_uri: str, quarantine_uri: str) -> None:
-    """Write valid lines to a clean table and invalid ones, with their issues, to a quarantine table."""
-    checked = validate_lines(lines)
-    checked.filter("valid").drop("valid", "issues").write.mode("overwrite").parquet(clean_uri)
-    checked.filter(~F.col("valid")).drop("valid").write.mode("overwrite").parquet(quarantine_uri)
+    Valid lines are written to the new table ``clean`` below ``out_uri``, the
+    others with their issues to ``quarantine``.
+    """
+    checked = materialize(validate_lines(_lines(spark, tables_dir, LISTING_FIELDS)))
+    uri = out_uri or new_work_dir(spark, "validated-listings")
+    checked.filter("valid").drop("valid", "issues").write.parquet(f"{uri}/clean")
+    checked.filter("NOT valid").drop("valid").write.parquet(f"{uri}/quarantine")
+    return checked.select(*LINE_KEY, "asin", "valid", "issues")
 
 
 def stale_listings(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:

@@ -206,10 +206,13 @@ def demand_model(spark: SparkSession, tables_dir: str, model_uri: str | None = N
     return _predict_holdout(frame, fitted).withColumn("actual", F.col("actual").cast("double"))
 
 
-def score_catalog_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every current listing scored at its current price with the boosted demand model."""
+def score_catalog_demand(spark: SparkSession, tables_dir: str, model_uri: str | None = None) -> DataFrame:
+    """Every current listing scored at its current price with the boosted demand model.
+
+    The model that ``demand_model`` kept at ``model_uri`` is used if given; otherwise one is fitted.
+    """
     frame = demand_frame(spark, tables_dir)
-    fitted = fit_demand_model(frame)
+    fitted = md.load_regressor(spark, model_uri) if model_uri else fit_demand_model(frame)
     scored = fitted.transform(frame)
     return scored.select("asin", F.col("label").cast("bigint").alias("actual_sales"),
                          F.greatest(F.lit(0.0), F.nanvl(F.col("prediction"), F.lit(0.0))).alias("predicted_sales"))
@@ -219,8 +222,8 @@ def price_model_comparison(spark: SparkSession, tables_dir: str, report_uri: str
     """Linear, forest and boosted price models on one split: hold-out MAE and RMSE per model.
 
     Also writes, below ``report_uri``, the boosted model's feature
-    importances, predicted-versus-actual and histogram tables per model and
-    the preview of the first 20 current listings.
+    importances, predicted-versus-actual, histogram and density tables per
+    model and the preview of the first 20 current listings.
     """
     frame = price_frame(spark, tables_dir)
     counts = frame.filter(F.col("label").isNotNull()).groupBy().agg(
@@ -234,13 +237,14 @@ def price_model_comparison(spark: SparkSession, tables_dir: str, report_uri: str
         pred = materialize(_predict_holdout(frame, fitted))
         err = dg.regression_errors(pred).first()
         rows.append((name, counts["n_train"], counts["n_test"], err["mae"], err["rmse"]))
-        _with_identity_line(pred).write.mode("overwrite").parquet(f"{uri}/predicted_vs_actual/model={name}")
-        dg.auto_histogram(_series(pred)).write.mode("overwrite").parquet(f"{uri}/histogram/model={name}")
+        _with_identity_line(pred).write.parquet(f"{uri}/predicted_vs_actual/model={name}")
+        dg.auto_histogram(_series(pred)).write.parquet(f"{uri}/histogram/model={name}")
+        dg.gaussian_density(_series(pred)).write.parquet(f"{uri}/density/model={name}")
         if name == "boosted":
             fitted.save(f"{uri}/boosted")
             dg.split_gain_shares(dg.tree_nodes(spark, f"{uri}/boosted/model"), PRICE_FEATURES) \
-                .write.mode("overwrite").parquet(f"{uri}/feature_importance")
-    preview_listings(spark, tables_dir).write.mode("overwrite").parquet(f"{uri}/preview")
+                .write.parquet(f"{uri}/feature_importance")
+    preview_listings(spark, tables_dir).write.parquet(f"{uri}/preview")
     return spark.createDataFrame(rows, "model string, n_train bigint, n_test bigint, mae double, rmse double")
 
 
@@ -315,15 +319,15 @@ def catalog_price_optimization(spark: SparkSession, tables_dir: str, out_uri: st
     frame = materialize(md.feature_frame(cur, "demand"))
     fitted = fit_demand_model(frame)
     uri = (out_uri or new_work_dir(spark, "price-optimization")).rstrip("/")
-    _demand_report(frame, fitted).write.mode("overwrite").parquet(f"{uri}/demand_metrics")
+    _demand_report(frame, fitted).write.parquet(f"{uri}/demand_metrics")
     table = materialize(_recommendation_table(cur, fitted, F.col("product_title"), curves=True))
     curves = table.filter(F.col("prices").isNotNull()).select(
         "asin", F.posexplode(F.arrays_zip("prices", "profits", "sales")).alias("step", "c")).select(
         "asin", F.col("step").cast("int").alias("step"), F.col("c.prices").alias("candidate_price"),
         F.col("c.profits").alias("profit"), F.col("c.sales").alias("projected_sales"))
-    curves.write.mode("overwrite").parquet(f"{uri}/response_curves")
+    curves.write.parquet(f"{uri}/response_curves")
     recs = table.select("asin", "status", "product_title", *RECOMMENDATION_COLUMNS)
-    recs.write.mode("overwrite").parquet(f"{uri}/recommendations")
+    recs.write.parquet(f"{uri}/recommendations")
     return spark.read.parquet(f"{uri}/recommendations")
 
 
@@ -343,7 +347,7 @@ def optimize_sampled_products(spark: SparkSession, tables_dir: str, n: int = 5,
     table = materialize(_recommendation_table(sample, fitted, title, curves=True))
     uri = (out_uri or new_work_dir(spark, "sampled-optimization")).rstrip("/")
     table.filter(F.col("prices").isNotNull()).select("asin", "prices", "profits", "sales") \
-        .write.mode("overwrite").parquet(f"{uri}/response_curves")
+        .write.parquet(f"{uri}/response_curves")
     line = F.concat_ws(
         " | ", F.concat(F.substring(F.col("product_title"), 1, 50), F.lit("...")),
         F.concat(F.lit("current $"), F.format_number(round_half_away(F.col("current_price"), 2), 2)),
@@ -355,5 +359,5 @@ def optimize_sampled_products(spark: SparkSession, tables_dir: str, n: int = 5,
     # At most ``n`` lines: one small text file.
     report = table.select(F.when(F.col("status") == "ok", line).otherwise(
         F.concat(F.col("product_title"), F.lit(" | "), F.col("status"))).alias("value"))
-    report.coalesce(1).write.mode("overwrite").text(f"{uri}/report")
+    report.coalesce(1).write.text(f"{uri}/report")
     return table.select("asin", "status", "product_title", *RECOMMENDATION_COLUMNS)

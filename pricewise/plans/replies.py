@@ -115,9 +115,9 @@ def run_ingest(responses: DataFrame, out_uri: str) -> dict:
                                *[F.col(f"_p.{c}").alias(c) for c in LISTING_FIELDS])
     listings = rp.latest_observations(rp.normalize_products(products), TYPED_FIELDS + ["fetched_at"])
     dropped = products.filter(fx.is_blank(F.col("asin"))).count()
-    listings.write.mode("overwrite").parquet(f"{uri}/listings")
-    failures.write.mode("overwrite").parquet(f"{uri}/failures")
-    quarantine.write.mode("overwrite").parquet(f"{uri}/quarantine")
+    listings.write.parquet(f"{uri}/listings")
+    failures.write.parquet(f"{uri}/failures")
+    quarantine.write.parquet(f"{uri}/quarantine")
     return {"listings": f"{uri}/listings", "failures": f"{uri}/failures", "quarantine": f"{uri}/quarantine",
             "products_without_asin": dropped}
 
@@ -139,31 +139,24 @@ def _matched_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replies.filter(F.col("request_id").isNotNull())
 
 
-def unfetched_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Requests with no successful reply, with their attempts and last outcome: the retry backlog."""
+def unfetched_requests(spark: SparkSession, tables_dir: str, backlog_uri: str | None = None) -> DataFrame:
+    """Requests with no successful reply, with their attempts and last outcome: the retry backlog.
+
+    The backlog is also written to the new folder ``backlog_uri`` in the request
+    table's own shape, as the input of the next fetch run.
+    """
     per_request = _matched_replies(spark, tables_dir).groupBy("request_id").agg(
         F.count("*").alias("attempts"),
         F.max((F.col("status_code") == rp.OK).cast("int")).alias("_ok"),
         F.max(F.struct("fetched_at", "response_id", "status_code")).alias("_last"),
     )
     requests = catalog_requests(spark, tables_dir)
-    joined = requests.join(per_request, "request_id", "left").filter(F.coalesce(F.col("_ok"), F.lit(0)) == 0)
-    return joined.select("request_id", "category_id", "page", "country",
-                         F.coalesce(F.col("attempts"), F.lit(0).cast("bigint")).alias("attempts"),
-                         F.col("_last.status_code").alias("last_status"),
-                         F.col("_last.fetched_at").alias("last_fetched_at"))
-
-
-def retry_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The backlog in the request table's own shape, ready to feed the next fetch run."""
-    backlog = unfetched_requests(spark, tables_dir).select("request_id")
-    return catalog_requests(spark, tables_dir).join(backlog, "request_id", "left_semi")
-
-
-def write_retry_backlog(spark: SparkSession, tables_dir: str, out_uri: str) -> str:
-    """Write the backlog as the request input of the next fetch run."""
-    retry_backlog(spark, tables_dir).write.mode("overwrite").parquet(out_uri)
-    return out_uri
+    backlog = materialize(requests.join(per_request, "request_id", "left").filter(F.coalesce(F.col("_ok"), F.lit(0)) == 0))
+    backlog.select(*requests.columns).write.parquet(backlog_uri or new_work_dir(spark, "retry-backlog"))
+    return backlog.select("request_id", "category_id", "page", "country",
+                          F.coalesce(F.col("attempts"), F.lit(0).cast("bigint")).alias("attempts"),
+                          F.col("_last.status_code").alias("last_status"),
+                          F.col("_last.fetched_at").alias("last_fetched_at"))
 
 
 def fetch_latency_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:

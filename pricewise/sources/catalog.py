@@ -15,6 +15,8 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from pricewise.session import new_work_dir
+
 REQUEST_PARAMETERS = ["category_id", "page", "country", "sort_by", "product_condition", "is_prime",
                       "deals_and_discounts"]
 
@@ -51,41 +53,39 @@ def http_transport(url: str, headers: dict[str, str], timeout_s: float = 30.0) -
 
 
 def fetch_pages(requests: DataFrame, transport: Transport, max_attempts: int = 3, backoff_s: float = 1.0,
-                tasks: int | None = None) -> DataFrame:
-    """Send every request through ``transport``; one reply row per attempt.
+                tasks: int | None = None, out_uri: str | None = None) -> DataFrame:
+    """Send every request through ``transport`` and store one reply row per attempt.
 
     ``requests`` needs ``request_id`` and the request parameters. Filter it
-    before calling: nothing can be pushed through the remote call.
-    ``tasks`` sets how many concurrent tasks share the requests.
+    before calling: nothing can be pushed through the remote call. ``tasks``
+    sets how many tasks share the requests, by default as many as a shuffle
+    has. The replies are written to the new folder ``out_uri`` and returned as
+    read back, so using the result sends nothing again.
     """
     import pandas as pd
 
-    def should_retry(status: int) -> bool:
-        """Retry rate limits and server errors; never client errors such as 403.
+    names = REPLY_SCHEMA.names  # held by the task's function, so that executors need no import of this package
+    parameters = REQUEST_PARAMETERS
 
-        Defined here so the task closure carries it and executors need no
-        import of this package.
-        """
+    def should_retry(status: int) -> bool:
+        """Retry rate limits and server errors; never client errors such as 403."""
         return status == 429 or 500 <= status <= 599
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
             for rec in batch.to_dict("records"):
-                params = {k: rec.get(k) for k in REQUEST_PARAMETERS}
+                params = {k: rec.get(k) for k in parameters}
                 for attempt in range(1, max_attempts + 1):
                     status, body = transport(params)
-                    out.append({"request_id": rec["request_id"], "attempt": attempt,
-                                "category_id": rec.get("category_id"), "page": rec.get("page"),
-                                "status_code": int(status), "fetched_at": pd.Timestamp.now("UTC").tz_localize(None),
-                                "body": body})
+                    yield pd.DataFrame([(rec["request_id"], attempt, rec.get("category_id"), rec.get("page"), int(status),
+                                         pd.Timestamp.now("UTC").tz_localize(None), body)], columns=names)
                     if not should_retry(int(status)) or attempt == max_attempts:
                         break
                     time.sleep(backoff_s * (2 ** (attempt - 1)))
-            yield pd.DataFrame(out, columns=[f.name for f in REPLY_SCHEMA.fields])
 
+    spark = requests.sparkSession
+    uri = out_uri or new_work_dir(spark, "replies")
     cols = ["request_id"] + [c for c in REQUEST_PARAMETERS if c in requests.columns]
-    spread = requests.select(*cols)
-    if tasks:
-        spread = spread.repartition(tasks, "request_id")
-    return spread.mapInPandas(run, REPLY_SCHEMA)
+    (requests.select(*cols).repartition(tasks or int(spark.conf.get("spark.sql.shuffle.partitions")), "request_id")
+     .mapInPandas(run, REPLY_SCHEMA).write.parquet(uri))
+    return spark.read.schema(REPLY_SCHEMA).parquet(uri)

@@ -62,8 +62,8 @@ def read_listing_csv(spark: SparkSession, root_uri: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, uri: str, partition_by: list[str] | None = None) -> None:
-    """Write with a header, overwriting the target; values keep outer spaces and quotes."""
-    writer = df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS)
+    """Write to a new folder with a header; values keep outer spaces and quotes."""
+    writer = df.write.options(**CSV_WRITE_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(uri)
@@ -75,12 +75,12 @@ def read_csv(spark: SparkSession, uri: str, schema: T.StructType) -> DataFrame:
 
 
 def publish(df: DataFrame, uri: str, fmt: str = "parquet", partition_by: str = "category_id") -> None:
-    """Write a table to ``uri`` with one subfolder per ``partition_by`` value, overwriting.
+    """Write a table to the new folder ``uri`` with one subfolder per ``partition_by`` value.
 
     Executors write their own files; any failed task fails the job and
     raises here. CSV output carries a header row.
     """
-    writer = df.write.mode("overwrite").partitionBy(partition_by).format(fmt)
+    writer = df.write.partitionBy(partition_by).format(fmt)
     if fmt == "csv":
         writer = writer.options(**CSV_WRITE_OPTIONS)
     writer.save(uri)

@@ -24,7 +24,7 @@ def issues_of(line) -> list[str]:
         found.append("missing_title")
     for name in NUMERIC_FIELDS:
         raw = line[name]
-        if blank(raw):
+        if raw is None or raw == "":
             found.append(f"null_{name}")
             continue
         if name in WHOLE_RANGE:
@@ -38,15 +38,19 @@ def issues_of(line) -> list[str]:
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
-def test_validation_matches_line_by_line_check(spark, data_root, scale):
+def test_validation_matches_line_by_line_check(spark, data_root, scratch, scale):
     tables = f"{data_root}/{scale}"
     raw = pd.read_parquet(f"{tables}/listing_rows.parquet").drop_duplicates(["source_file", "line_no"])
     raw = raw.astype(object).where(raw.notna(), None)
     expected = {(r["source_file"], r["line_no"]): issues_of(r) for r in raw.to_dict("records")}
     got = {(r["source_file"], r["line_no"]): (r["valid"], list(r["issues"]))
-           for r in listings.listing_validation(spark, tables).collect()}
+           for r in listings.listing_validation(spark, tables, f"{scratch}/checked").collect()}
     assert set(got) == set(expected)
     for key, issues in expected.items():
         assert got[key] == (not issues, issues), key
+    clean = {(r["source_file"], r["line_no"]) for r in spark.read.parquet(f"{scratch}/checked/clean").collect()}
+    quarantine = {(r["source_file"], r["line_no"]): r["issues"] for r in spark.read.parquet(f"{scratch}/checked/quarantine").collect()}
+    assert clean == {key for key, issues in expected.items() if not issues}
+    assert quarantine == {key: issues for key, issues in expected.items() if issues}
     if scale == "odd":
         assert any(issues for issues in expected.values())
