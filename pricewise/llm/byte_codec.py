@@ -94,6 +94,7 @@ class Codec:
         self.ranks = read_ranks(ranks_file)
         self.transducer = Transducer(self.ranks)
         self.bytes = {rank: token for token, rank in self.ranks.items()}
+        self.decimals = {rank: str(rank) for rank in self.bytes}
         self.known = known_words(lambda piece: np.array(self.transducer.ids(piece.encode()), "<u4").tobytes())
 
     def encode(self, text: str | None) -> np.ndarray:
@@ -158,7 +159,7 @@ def coding_digests(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", tex
                 ids, decoded = codec.encode(text), hashlib.sha256()
                 for part in codec.decode(ids):
                     decoded.update(part.encode())
-                rows.append((len(ids), hashlib.sha256(" ".join(map(str, ids.tolist())).encode()).hexdigest(), decoded.hexdigest()))
+                rows.append((len(ids), hashlib.sha256(" ".join(map(codec.decimals.__getitem__, ids.tolist())).encode()).hexdigest(), decoded.hexdigest()))
             yield pa.record_batch([pa.array(keys, pa.int64()), *map(pa.array, zip(*rows))],
                                   ["id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
