@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricewise.operators import diagnostics as dg
+from pricewise.operators import modeling as md
 from pricewise.plans import modeling
 from pricewise.schema import PRICE_FEATURES
 
@@ -104,3 +105,36 @@ def test_boosted_importance_shares_sum_to_one(spark, data_root):
     assert splits == sorted(splits, reverse=True)
     # A feature with a share of the gain splits at least once.
     assert {f for f, v in shares.items() if v > 0} <= {r["feature"] for r in counts}
+
+
+def test_scaling_uses_the_means_and_deviations_of_known_train_rows(spark, tables):
+    frame = modeling.price_frame(spark, tables).toPandas().set_index("asin").sort_index()
+    known = frame[(frame["split"] == "train") & frame["label"].notna()]
+    x = frame[PRICE_FEATURES].astype(float).fillna(known[PRICE_FEATURES].astype(float).mean())
+    train = x.loc[known.index]
+    expected = (x - train.mean()) / train.std(ddof=0).replace(0, 1)
+    got = modeling.standardize(spark, tables).toPandas().set_index("asin").sort_index()
+    assert list(got.index) == list(frame.index)
+    np.testing.assert_allclose(np.stack(got["scaled"]).astype(float), expected.to_numpy(), rtol=1e-6, atol=1e-8)
+
+
+def test_holdout_scores_are_the_features_times_the_coefficients(spark, tables):
+    terms = {r["term"]: r["coefficient"] for r in modeling.price_linear(spark, tables).collect()}
+    scaled = {r["asin"]: r["scaled"] for r in modeling.standardize(spark, tables).collect()}
+    scores = modeling.score_holdout(spark, tables).collect()
+    assert scores
+    for r in scores:
+        expected = terms["intercept"] + sum(terms[name] * float(x) for name, x in zip(PRICE_FEATURES, scaled[r["asin"]]))
+        assert math.isclose(r["prediction"], expected, rel_tol=1e-6, abs_tol=1e-6)
+
+
+@pytest.mark.parametrize("estimator", ["linear", "forest", "boosted"])
+def test_a_kept_model_scores_as_before(spark, tables, scratch, estimator):
+    estimators = {"linear": md.linear_regression, "forest": lambda: md.random_forest(trees=3, depth=3),
+                  "boosted": lambda: md.boosted_trees(rounds=2, depth=2)}
+    frame = modeling.demand_frame(spark, tables)
+    fitted = modeling.fit_demand_model(frame, estimators[estimator]())
+    fitted.save(f"{scratch}/kept")
+    expected = {r["asin"]: max(0.0, r["prediction"]) for r in fitted.transform(frame).collect()}
+    got = {r["asin"]: r["predicted_sales"] for r in modeling.score_catalog_demand(spark, tables, f"{scratch}/kept").collect()}
+    assert got == pytest.approx(expected)
