@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from functools import lru_cache
 
@@ -12,6 +13,10 @@ import regex
 WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Where byte-level BPE of this family splits a text before merging.
 SPLIT = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{WHITE}\p{{L}}\p{{N}}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
+#: The same for tiktoken, whose white space is that of Unicode.
+FAST_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: tiktoken fails at about a million white-space characters in a row, so longer texts do not go there.
+FAST_CHARS = 500_000
 #: Longer stretches that end where pieces of SPLIT end, whatever surrounds them.
 WORD = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 
@@ -52,34 +57,37 @@ def known_words(find) -> Known:
 class TextEncoder:
     """Encodes texts with a tokenizers file, without begin or end tokens.
 
-    The library's own model encodes each new word once; a text is the joined
-    ids of its words. Texts that hold a special token's string go through the
-    library whole, which gives them its default treatment.
+    Where ids follow the order of merges, as in files of this family, tiktoken
+    gives the same ids in half the time. Texts that hold a special
+    token's string go through the tokenizers library, which gives them its
+    default treatment, and so do very long texts.
     """
 
     def __init__(self, tokenizer_file: str):
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.model = self.tokenizer.model
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.letters = byte_letters()
-        self.known = known_words(self.piece_ids)
-
-    def piece_ids(self, piece: str) -> bytes:
-        letters = piece.encode().decode("latin-1").translate(self.letters)
-        return np.array([token.id for token in self.model.tokenize(letters)], "<u4").tobytes()
+        with open(tokenizer_file, encoding="utf-8") as file:
+            model = json.load(file)["model"]
+        merged = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+        if merged != sorted(merged):
+            raise ValueError(f"the ids of {tokenizer_file} do not follow the order of its merges")
+        byte_of = {letter: b for b, letter in byte_letters().items()}
+        self.fast = Encoding("texts", pat_str=FAST_SPLIT, special_tokens={}, mergeable_ranks={
+            bytes(map(byte_of.__getitem__, token)): k for token, k in model["vocab"].items() if token not in self.special})
 
     def encode(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit integers; none for an empty text or NULL."""
         text = text or ""
-        if any(token in text for token in self.special):
+        if len(text) > FAST_CHARS or any(token in text for token in self.special):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, WORD.findall(text)))
+        return np.array(self.fast.encode_ordinary(text), "<u4").tobytes()
 
 
 @lru_cache(1)
 def text_encoder(tokenizer_file: str) -> TextEncoder:
-    """One encoder for all tasks of a Python process, which so keeps the words it knows."""
+    """One encoder for all tasks of a Python process, which so reads the file once."""
     return TextEncoder(tokenizer_file)
 
 

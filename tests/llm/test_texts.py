@@ -46,7 +46,7 @@ def test_every_prefix_has_the_count_of_the_library(json_file):
 
 def test_texts_are_encoded_as_the_library_does(json_file):
     library, encoder = Tokenizer.from_file(json_file), TextEncoder(json_file)
-    for text in ODD:
+    for text in [*ODD, " " * 1_200_000 + "b", "a \n" * 100_000]:
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
