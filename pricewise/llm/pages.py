@@ -8,11 +8,13 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from pricewise.llm.storage import slices, stored
 
@@ -25,120 +27,190 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Elements whose text ends where the next of them begins, also without an end tag.
 LEAVES = HEADINGS | {"p", "li", "dt", "dd", "td", "th", "tr", "option"}
-#: Elements that never hold main text, and words that mark others as such in class, id or role.
-ASIDE = set("nav footer aside form button select noscript iframe object dialog menu".split())
+#: Elements that hold no main text, unless an article stands in them.
+ASIDE = set("nav footer aside button select noscript iframe object dialog menu".split())
+#: Words in class, id or role that hint at other text. They count neither inside an article nor for what the article is in.
 ASIDE_WORDS = set("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-                  "disqus footer menu modal nav navbar navigation newsletter notice popup promo promotion related replies "
+                  "disqus footer header menu modal nav navbar navigation newsletter notice popup promo promotion related replies "
                   "share sharing sidebar social sponsor sponsored subscribe toolbar".split())
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
+#: Names of elements with the readers' comments, which are no part of the article that they stand in.
+COMMENTS = {"comments", "disqus_thread"}
+ARTICLES = {"article", "main"}
+NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 
 
-def is_aside(tag: str, attributes: str, path: tuple) -> bool:
-    if tag in ASIDE or HIDDEN.search(attributes):
-        return True
-    words = {w for value in NAMES.findall(attributes) for w in re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower())}
-    if "article" not in path and (tag == "header" or "header" in words):
-        return True  # inside an article a header holds its title
-    return tag not in ("html", "body", "article", "main") and bool(words & ASIDE_WORDS)
+def words(name: str) -> set[str]:
+    return set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower()))
+
+
+@lru_cache(10_000)
+def labelled(tag: str, attributes: str) -> str:
+    """An element as a step of a path: its tag and names, without digits, which often number the page."""
+    if tag in HEADINGS | ARTICLES:
+        return tag
+    names = {re.sub(r"\d+", "", name).replace("/", "_") for value in NAMES.findall(attributes) for name in value.strip("\"'").split()}
+    if tag in LEAVES:  # like elements of one list or text differ in names such as "active" or "first"
+        names = {name for name in names if words(name) & ASIDE_WORDS}
+    return " ".join([tag, *sorted(names - {""})])
+
+
+@lru_cache(100_000)
+def left_out(path: str, main: str = "") -> bool:
+    """Whether an element between ``main`` and the text at ``path`` is a form, menu, advert or the like."""
+    steps = path.split("/")
+    above = len(main.split("/")) if main else 0
+    for k, step in enumerate(steps[above:], above):
+        tag, *names = step.split(" ")
+        if tag in ASIDE or tag == "form" or "article" in steps[:k] and COMMENTS & set(names):
+            return True
+        if ARTICLES.isdisjoint(steps[k:]) and "article" not in steps[:k]:
+            hints = {word for name in names for word in words(name)} | {tag} & {"header"}
+            if hints & ASIDE_WORDS - ({"header"} if steps[-1] == "h1" else set()):
+                return True
+    return False
 
 
 def blocks(page: str | None) -> list[tuple[str, str]]:
-    """The lines of text of a page outside menus, adverts and the like, each with the path of its elements."""
-    found, line, opened, at = [], [], [], 0  # opened: name and whether its text is left out
+    """The lines of text of a page that are not hidden or in a menu element, each with the path of its elements."""
+    found, line, opened, at = [], [], [], 0  # opened: tag, step of the path, and 1 or 2 if left out as an aside or hidden
 
     def end_line() -> None:
         text = " ".join("".join(line).split())
         line.clear()
         if text:
-            found.append(("/".join(name for name, _ in opened), text))
+            found.append(("/".join(step for _, step, _ in opened), text))
 
     for mark in MARKUP.finditer(page or ""):
-        if not (opened and opened[-1][1]):
+        if not (opened and opened[-1][2]):
             line.append(html.unescape(page[at:mark.start()]))
         at, closing, tag = mark.end(), mark[2], (mark[3] or "").lower()
         if tag in INLINE or not tag and not mark[1]:
             continue
         end_line()
-        if not tag or tag in VOID:
+        if not tag or tag in VOID or tag in ("html", "body"):
             continue
-        names = [name for name, _ in opened]
         if closing:
+            names = [name for name, _, _ in opened]
             if tag in names:
                 del opened[len(names) - 1 - names[::-1].index(tag):]
             continue
         if opened and opened[-1][0] in LEAVES and (tag == opened[-1][0] or opened[-1][0] in HEADINGS | {"p"}):
             opened.pop()
-        aside = bool(opened and opened[-1][1]) or is_aside(tag, mark[4] or "", tuple(names))
-        opened.append((tag, aside))
-    if not (opened and opened[-1][1]):
+        attributes, aside = mark[4] or "", opened[-1][2] if opened else 0
+        if attributes and HIDDEN.search(attributes):
+            aside = 2
+        elif aside < 2:
+            aside = int(tag not in ARTICLES and (aside or tag in ASIDE))
+        opened.append((tag, labelled(tag, attributes), aside))
+    if not (opened and opened[-1][2]):
         line.append(html.unescape((page or "")[at:]))
     end_line()
     return found
 
 
+def digest(path: str, text: str) -> int:
+    return xxh64_intdigest(f"{path}\n{text}") >> 1
+
+
 class Wrapper:
     """What the pages of one host have in common: an expression of text slots without alternatives.
 
-    An item is ``[path, repeated, optional, text, characters, pages]``. Its text is
-    None once two pages differ there.
+    An item is ``[path, repeated, optional, texts, characters, pages, distinct]``.
+    ``texts`` are digests of the lines that stand there on each page with the item,
+    and ``distinct`` marks up to ``LEAST`` different pages among them. Text in an
+    article is never taken for a part of the template, so both stay empty there.
     """
 
+    #: Different pages that must share a text before it counts as a part of the template.
+    LEAST = 5
+
     def __init__(self, items: list[list] | None = None):
         self.items = items
 
     @classmethod
     def of_page(cls, page: str | None) -> Wrapper:
         """One page, with lines or groups of lines that follow each other in like elements made one repeated item."""
-        items: list[list] = []
-        for path, text in blocks(page):
-            items.append([path, False, False, text, len(text), 1])
+        lines, items = blocks(page), []
+        # The longest lines tell pages apart: copies of a page often differ in an advert or a date.
+        mark = [digest("", "\n".join(sorted((text for _, text in lines), key=lambda text: (-len(text), text))[:3]))]
+        for path, text in lines:
+            inside = "article" in path.split("/")
+            items.append([path, False, False, [] if inside else [digest(path, text)], len(text), 1, [] if inside else mark])
             for width in range(1, min(4, len(items) // 2) + 1):
                 first, second = items[-2 * width:-width], items[-width:]
                 if [x[0] for x in first] == [x[0] for x in second]:
-                    items[-2 * width:] = [[a[0], True, False, None, a[4] + b[4], 1] for a, b in zip(first, second)]
+                    items[-2 * width:] = [[a[0], True, False, a[3] + b[3], a[4] + b[4], 1, a[6]] for a, b in zip(first, second)]
                     break
         return cls(items)
 
     def align(self, other: Wrapper) -> None:
         """Generalise to the other's pages as well: what differs becomes a slot or an optional item."""
-        if self.items is None:
-            self.items = other.items
+        if not self.items or not other.items:
+            self.items = self.items or other.items
             return
         mine, theirs, joined = self.items, other.items, []
         a, b = [x[0] for x in mine], [x[0] for x in theirs]
         steps = [("equal", 0, len(a), 0, len(b))] if a == b else SequenceMatcher(None, a, b, False).get_opcodes()
         for kind, a0, a1, b0, b1 in steps:
             if kind == "equal":
-                joined += [[x[0], x[1] or y[1], x[2] or y[2], x[3] if x[3] == y[3] else None, x[4] + y[4], x[5] + y[5]]
+                joined += [[x[0], x[1] or y[1], x[2] or y[2], x[3] and y[3] and sorted(set(x[3]).intersection(y[3])), x[4] + y[4],
+                            x[5] + y[5], x[6] if x[6] == y[6] else sorted({*x[6], *y[6]})[:self.LEAST]]
                            for x, y in zip(mine[a0:a1], theirs[b0:b1])]
             else:
                 joined += [[path, repeated, True, *rest] for path, repeated, _, *rest in mine[a0:a1] + theirs[b0:b1]]
         self.items = joined
 
     def main(self) -> str:
-        """Path of the article: the way down to most of the text, no further than an article or main element."""
-        sizes, path = Counter(), ""
+        """Path of the article: the way down to most of the text, no further than an article or main element.
+
+        Text of the template, and text in elements named like menus or adverts, weighs a quarter.
+        """
+        sizes, path, template = Counter(), "", set(self.template())
         for item in self.items or []:
             parts = item[0].split("/")
+            weight = item[4] if template.isdisjoint(item[3]) and not left_out(item[0]) else item[4] / 4
             for k in range(1, len(parts) + 1):
-                sizes["/".join(parts[:k])] += item[4]
+                sizes["/".join(parts[:k])] += weight
+            sizes[""] += weight
         while True:
-            inner = [p for p in sizes if p.rpartition("/")[0] == path and p.rpartition("/")[2] not in LEAVES]
-            best = max(inner, key=lambda p: (p.endswith(("article", "main")), sizes[p]), default="")
-            total = sizes[path] if path else sum(sizes[p] for p in sizes if "/" not in p)
-            if not best or not best.endswith(("article", "main")) and 2 * sizes[best] < total:
+            inner = [p for p in sizes if p and p.rpartition("/")[0] == path and p.rpartition("/")[2].split(" ")[0] not in LEAVES]
+            best = max(inner, key=lambda p: (p.rpartition("/")[2] in ARTICLES, sizes[p]), default="")
+            known = best.rpartition("/")[2] in ARTICLES
+            if not best or not known and 2 * sizes[best] < sizes[path]:
                 return path
             path = best
-            if path.endswith("article"):
+            if path.rpartition("/")[2] == "article":
                 return path
 
-    def notices(self, least: int = 5) -> list[str]:
-        """Texts outside headings and paragraphs that stand alike on every page, of at least ``least`` pages."""
-        pages = max((item[5] for item in self.items or []), default=0)
-        return sorted({text for path, repeated, optional, text, _, seen in self.items or []
-                       if text is not None and seen == pages >= least and not (repeated or optional)
-                       and path.rpartition("/")[2] not in LEAVES})
+    def template(self) -> list[int]:
+        """Digests of the lines outside articles that stand alike on half of the pages or more."""
+        pages, marks = Counter(), {}
+        for _, _, _, texts, _, seen, distinct in self.items or []:
+            for text in set(texts):
+                pages[text] += seen
+                marks.setdefault(text, set()).update(distinct)
+        total = max((item[5] for item in self.items or []), default=0)
+        return sorted(text for text, seen in pages.items() if 2 * seen >= total and len(marks[text]) >= self.LEAST)
+
+
+def main_text(page: str | None, main: str, template: set[int]) -> str:
+    """The lines of a page in its main element that are not of the template, with the headings of what stays."""
+    lines = blocks(page)
+    inside = [line for line in lines if f"{line[0]}/".startswith(f"{main}/")] if main else lines
+    if not inside and lines:
+        main = Wrapper.of_page(page).main()
+        inside = [line for line in lines if not main or f"{line[0]}/".startswith(f"{main}/")]
+    kept, after = [], "h0"  # after: the element of the next line that stays
+    for path, text in reversed(inside):
+        tag = path.rpartition("/")[2].split(" ")[0]
+        if left_out(path, main):
+            continue
+        if template and digest(path, text) in template and (tag not in HEADINGS or after in HEADINGS | {"h0"} and after <= tag):
+            continue
+        kept.append(text)
+        after = tag
+    return "\n".join(reversed(kept))
 
 
 def host(url: str = "url"):
@@ -146,7 +218,7 @@ def host(url: str = "url"):
 
 
 def host_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """One row ``host, main, notices`` per host, learned from all its pages.
+    """One row ``host, main, template`` per host, learned from all its pages.
 
     Each task aligns its pages of a host to one wrapper, and only these wrappers
     are brought together, so a host with most of the pages costs one row per task.
@@ -169,37 +241,29 @@ def host_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html"
         whole = Wrapper()
         for items in group["wrapper"].sort_values():
             whole.align(Wrapper(json.loads(items)))
-        return pd.DataFrame({"host": group["host"].iloc[:1], "main": [whole.main()], "notices": [whole.notices()]})
+        return pd.DataFrame({"host": group["host"].iloc[:1], "main": [whole.main()], "template": [whole.template()]})
 
     parts = stored(pages.select(host(url_col).alias("host"), html_col).mapInArrow(learn, "host string, wrapper string"), "page-wrappers")
-    return stored(parts.groupBy("host").applyInPandas(merge, "host string, main string, notices array<string>"), "host-wrappers")
+    return stored(parts.groupBy("host").applyInPandas(merge, "host string, main string, template array<long>"), "host-wrappers")
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """The main text of each page, one line per block, as ``id_col, url_col, text``.
 
     White space within a block is one space; line break elements end a block. A
-    page without its host's main element is read by its own. NULL and empty pages
+    page without its host's main element is read by its own. Lines that the pages of a
+    host share outside their articles are left out. NULL and empty pages
     have an empty text. Pages without a readable url are taken for one host.
     Each row gives a row, also with a repeated or NULL id.
     """
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, urls, pages_, mains, notices in slices(batches):
-            texts = []
-            for page, main, notice in zip(pages_, mains, notices):
-                lines = blocks(page)
-                inside = [line for line in lines if f"{line[0]}/".startswith(f"{main}/")] if main else lines
-                if not inside and lines:
-                    main = Wrapper.of_page(page).main()
-                    inside = [line for line in lines if not main or f"{line[0]}/".startswith(f"{main}/")]
-                known = set(notice or ())
-                texts.append("\n".join(text for path, text in inside
-                                       if text not in known or path.rpartition("/")[2] in LEAVES))
+        for ids, urls, pages_, mains, templates in slices(batches):
+            texts = [main_text(page, main or "", set(template or ())) for page, main, template in zip(pages_, mains, templates)]
             yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(urls, pa.string()), pa.array(texts, pa.string())],
                                   ["id", "url", "text"])
 
     return (stored(pages.withColumn("_host", host(url_col)).join(
         host_wrappers(pages, url_col, html_col).withColumnRenamed("host", "_host"), "_host", "left")
-        .select(F.col(id_col).cast("long"), url_col, html_col, "main", "notices")
+        .select(F.col(id_col).cast("long"), url_col, html_col, "main", "template")
         .mapInArrow(extract, "id long, url string, text string"), "page-texts")
         .withColumnsRenamed({"id": id_col, "url": url_col}))

@@ -111,6 +111,20 @@ def test_main_text_of_pages(spark):
     assert extract_text(table.limit(0)).count() == 0
 
 
+def test_names_of_elements_do_not_hide_an_article(spark):
+    # Made-up pages: layout and headings named like a sidebar or a list of links, and menus that only their repetition gives away.
+    story = ("<div class='layout with-sidebar'><article><h1>Rome</h1><h2 id='related-work'>Related work</h2><p>Others wrote too."
+             "<div class='notice'>Mind the step</div></article><div class='sidebar'>Links</div></div>")
+    menu = "<div class='top'><ul><li>Home<li class='active'>News<li>About us</ul></div>"
+    plain = [f"<body>{menu}<div class='text'><h2>Day {k}</h2><p>It rained for {k} hours.</p><h2>Sources</h2><p>Gauge {k}</p></div>"
+             "<p>All rights reserved</p></body>" for k in range(6)]
+    pages = [("http://a.example/", story), *[("http://b.example/", page) for page in plain]]
+    table = spark.createDataFrame([(k, *page) for k, page in enumerate(pages)], "page_id long, url string, html string")
+    found = [r["text"] for r in extract_text(table).orderBy("page_id").collect()]
+    assert found[0] == "Rome\nRelated work\nOthers wrote too.\nMind the step"
+    assert found[1:] == [f"Day {k}\nIt rained for {k} hours.\nSources\nGauge {k}" for k in range(6)]
+
+
 def test_preferences_share_one_prompt(spark):
     # Made-up chat turns.
     same = [("system", "Be kind."), ("user", "Hi"), ("assistant", "Hello")]
