@@ -113,6 +113,17 @@ def digest(path: str, text: str) -> int:
     return xxh64_intdigest(f"{path}\n{text}") >> 1
 
 
+def page_mark(lines: list[str]) -> int:
+    """Digest of the longest lines that hold half of the text: copies of a page often differ in an advert or a date."""
+    longest, left = [], sum(map(len, lines)) / 2
+    for text in sorted(lines, key=lambda text: (-len(text), text)):
+        if left <= 0:
+            break
+        longest.append(text)
+        left -= len(text)
+    return digest("", "\n".join(longest))
+
+
 class Wrapper:
     """What the pages of one host have in common: an expression of text slots without alternatives.
 
@@ -132,8 +143,7 @@ class Wrapper:
     def of_page(cls, page: str | None) -> Wrapper:
         """One page, with lines or groups of lines that follow each other in like elements made one repeated item."""
         lines, items = blocks(page), []
-        # The longest lines tell pages apart: copies of a page often differ in an advert or a date.
-        mark = [digest("", "\n".join(sorted((text for _, text in lines), key=lambda text: (-len(text), text))[:3]))]
+        mark = [page_mark([text for _, text in lines])]
         for path, text in lines:
             inside = "article" in path.split("/")
             items.append([path, False, False, [] if inside else [digest(path, text)], len(text), 1, [] if inside else mark])

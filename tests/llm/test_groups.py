@@ -125,6 +125,16 @@ def test_names_of_elements_do_not_hide_an_article(spark):
     assert found[1:] == [f"Day {k}\nIt rained for {k} hours.\nSources\nGauge {k}" for k in range(6)]
 
 
+def test_copies_of_one_page_keep_their_text(spark):
+    # Made-up pages: copies that differ in an advert only, with text directly in a div, a quote and a pre element.
+    text = "<div>The same story, told again<blockquote>To be or not</blockquote><pre>x = 1</pre></div>"
+    pages = [(k, "http://a.example/", f"{text}<div class='ad'>Buy {k}</div>") for k in range(6)]
+    pages += [(k, "http://b.example/", f"<article>{text}<p>Part {k}</p></article>") for k in range(6, 12)]
+    found = [r["text"] for r in extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).orderBy("page_id").collect()]
+    story = "The same story, told again\nTo be or not\nx = 1"
+    assert found == [story] * 6 + [f"{story}\nPart {k}" for k in range(6, 12)]
+
+
 def test_preferences_share_one_prompt(spark):
     # Made-up chat turns.
     same = [("system", "Be kind."), ("user", "Hi"), ("assistant", "Hello")]
