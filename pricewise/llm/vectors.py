@@ -88,9 +88,10 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98, id_col: str = "vec
 
     Vectors that are NULL, zero, empty or hold NULL or non-finite numbers, and
     those without a label, link with nothing. Vectors of different length are
-    not compared. Rows that share an id are taken for one vector.
+    not compared. Each row is a vector of its own, also with a repeated or NULL id.
 
-    Returns ``id_col, n_links, component_id`` (smallest id reachable) ``, kept``.
+    Returns ``id_col, n_links, component_id`` (smallest id reachable) ``, kept``; one
+    row of each component is kept.
     """
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, labels, values in slices(batches):
@@ -135,11 +136,14 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98, id_col: str = "vec
         some = links > 0
         return pd.DataFrame({"id": ids[some], "links": links[some].astype("i8"), "root": ids[local_roots(len(group), p, q)][some]})
 
-    rows = stored(vectors.dropDuplicates([id_col]).select(F.col(id_col).cast("long"), F.col(label_col).cast("string"), vector_col)
-                  .mapInArrow(clean, "id long, label string, vector binary, digest binary"), "clean-vectors")
+    rows = stored(vectors.select(F.col(id_col).cast("long"), F.col(label_col).cast("string"), vector_col)
+                  .mapInArrow(clean, "id long, label string, vector binary, digest binary")
+                  .withColumn("row", F.monotonically_increasing_id()), "clean-vectors")
     classes = stored(rows.filter("digest IS NOT NULL").groupBy("label", "digest")
-                     .agg(F.min("id").alias("first"), F.count("*").alias("copies")), "distinct-vectors")
-    single = rows.join(classes.select(F.col("first").alias("id"), "copies"), "id").select("id", "label", "copies", "vector")
+                     .agg(F.min(F.struct(F.col("id").isNull().alias("none"), "id", "row")).alias("least"), F.count("*").alias("copies"))
+                     .withColumn("first", F.col("least.row")), "distinct-vectors")
+    single = (rows.join(classes.select(F.col("first").alias("row"), "copies"), "row")
+              .select(F.col("row").alias("id"), "label", "copies", "vector"))
     largest = classes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     bits = min(16, (largest // cell_rows).bit_length())
     names = ["label", "size", "cell", "home", "id", "copies", "vector", "code", "factor"]
@@ -154,11 +158,12 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98, id_col: str = "vec
              .withColumns({"i": F.least("part", "other"), "j": F.greatest("part", "other")}))
     found = stored(dealt.groupBy(*cell, "i", "j").applyInPandas(link, "id long, links long, root long"), "vector-links", 10_000)
     roots = connected_components(found.select("id", "root"))
-    linked = (classes.join(found.groupBy(F.col("id").alias("first")).agg(F.sum("links").alias("links")), "first", "left")
-              .join(roots.withColumnRenamed("node", "first"), "first", "left")
-              .select("label", "digest", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                      F.coalesce("root", "first").alias("component_id")))
-    return (rows.join(stored(linked, "vector-classes"), ["label", "digest"], "left")
+    linked = stored(classes.join(found.groupBy(F.col("id").alias("first")).agg(F.sum("links").alias("links")), "first", "left")
+                    .join(roots.select(F.col("node").alias("first"), "root"), "first", "left")
+                    .select("label", "digest", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                            F.coalesce("root", "first").alias("root"), "least"), "vector-classes")
+    lowest = linked.groupBy("root").agg(F.min("least").alias("lowest"))
+    return (rows.join(linked.join(lowest, "root").select("label", "digest", "n_links", "lowest"), ["label", "digest"], "left")
             .select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                    F.coalesce("component_id", "id").alias("component_id"))
-            .withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id"))))
+                    F.when(F.col("lowest").isNull(), F.col("id")).otherwise(F.col("lowest.id")).alias("component_id"),
+                    F.coalesce(F.col("row") == F.col("lowest.row"), F.lit(True)).alias("kept")))

@@ -96,6 +96,14 @@ def test_vector_links_are_those_of_all_pairs(spark, cell_rows):
     assert near_vectors(table.limit(0)).count() == 0
 
 
+def test_vectors_with_repeated_or_no_ids_are_all_compared(spark):
+    rows = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [0.0, 2.0]), (None, [1.0, 0.01]), (None, [-1.0, 0.0]), (None, None)]
+    table = spark.createDataFrame([(*row, 0) for row in rows], "vec_id long, embedding array<float>, label int")
+    found = [tuple(r) for r in near_vectors(table).collect()]
+    assert sorted(found, key=str) == sorted([(1, 1, 1, True), (1, 1, 1, True), (2, 1, 1, False), (None, 1, 1, False),
+                                             (None, 0, None, True), (None, 0, None, True)], key=str)
+
+
 def test_main_text_of_pages(spark):
     # Made-up pages: a labelled article, one without labels whose host repeats a notice, and broken markup.
     article = ("<html><head><title>T</title><script>x='<p>no</p>'</script></head><body><nav><a>Menu</a></nav><div class='ad top'>Buy</div>"
