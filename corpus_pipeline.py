@@ -8,33 +8,47 @@ return the columns of ``docs``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricewise.llm import jobs
 from pricewise.llm.exact_dedup import exact_duplicates
 from pricewise.llm.packing import pack_documents
+from pricewise.llm.quality import score_quality
 from pricewise.llm.simhash import simhash_groups
 from pricewise.llm.storage import stored
 from pricewise.sources.tables import read_table
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is not among ``dropped``; rows without an id stay."""
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+def with_rows(docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row, as ids may be repeated or missing."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "document-rows")
+
+
+def first_of_each(docs: DataFrame, groups: DataFrame, group: str) -> DataFrame:
+    """Of the rows in each group, the one with the smallest id; rows without an id come last."""
+    order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row")
+    first = groups.select("_row", group).join(docs.select("_row", "doc_id"), "_row").groupBy(group).agg(F.min(order).alias("first"))
+    return docs.join(first.select("first._row"), "_row", "left_semi").drop("_row")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    return without(docs, jobs.document_quality(spark, tables_dir, docs).filter("predicted = 0"))
+    model = jobs.quality_model(spark, tables_dir)
+    rows = with_rows(docs)
+    good = score_quality(rows, model, id_col="_row").filter(F.col("score") >= jobs.GOOD)
+    return rows.join(good, "_row", "left_semi").select(*docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of documents with equal texts, keep the one with the smallest id."""
-    return without(docs, exact_duplicates(docs).filter("NOT kept"))
+    rows = with_rows(docs)
+    return first_of_each(rows, exact_duplicates(rows, id_col="_row"), "text_sha256").select(*docs.columns)
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of each group of near-duplicates, keep the document with the smallest id."""
-    return without(docs, simhash_groups(docs, words=3, bits=2).filter("doc_id != component_id"))
+    rows = with_rows(docs)
+    return first_of_each(rows, simhash_groups(rows, words=3, bits=2, id_col="_row"), "component_id").select(*docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pricewise.llm.byte_codec import coding_digests
 from pricewise.llm.exact_dedup import exact_duplicates
 from pricewise.llm.packing import pack_documents
 from pricewise.llm.pages import extract_text
-from pricewise.llm.quality import fit_quality, score_quality
+from pricewise.llm.quality import NeighbourVote, fit_quality, score_quality
 from pricewise.llm.simhash import simhash_groups
 from pricewise.llm.storage import stored
 from pricewise.llm.token_counts import count_tokens
@@ -34,12 +34,14 @@ def held_out(doc_id="doc_id"):
     return F.crc32(F.col(doc_id).cast("string")) % 4 == 2
 
 
-def document_quality(spark: SparkSession, tables_dir: str, docs: DataFrame | None = None) -> DataFrame:
+def quality_model(spark: SparkSession, tables_dir: str) -> NeighbourVote | None:
+    """Learn quality from the labelled documents that are not held out; None without any."""
+    return fit_quality(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels").filter(~held_out()))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score the quality of every document from the labelled ones that are not held out."""
-    documents = read_table(spark, tables_dir, "documents")
-    labels = read_table(spark, tables_dir, "labels").filter(~held_out())
-    model = fit_quality(documents, labels)
-    return (score_quality(documents if docs is None else docs, model)
+    return (score_quality(read_table(spark, tables_dir, "documents"), quality_model(spark, tables_dir))
             .select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score",
                     (F.col("score") >= GOOD).cast("int").alias("predicted")))
 
