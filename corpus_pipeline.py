@@ -32,8 +32,10 @@ def first_of_each(docs: DataFrame, groups: DataFrame, group: str) -> DataFrame:
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects; without labels to learn from, all stay."""
     model = jobs.quality_model(spark, tables_dir)
+    if model is None:
+        return docs
     rows = with_rows(docs)
     good = score_quality(rows, model, id_col="_row").filter(F.col("score") >= jobs.GOOD)
     return rows.join(good, "_row", "left_semi").select(*docs.columns)

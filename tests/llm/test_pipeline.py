@@ -1,4 +1,4 @@
-"""Stages of the corpus pipeline on documents with repeated and missing ids."""
+"""Stages of the corpus pipeline on documents with repeated and missing ids, and without labels."""
 
 from __future__ import annotations
 
@@ -12,3 +12,10 @@ def test_one_row_stays_for_each_text(spark):
     docs = spark.createDataFrame([(1, texts[0]), (1, texts[0]), (None, texts[0]), (1, texts[1]), (None, texts[1])], SCHEMA)
     for stage in (corpus_pipeline.distinct_documents, corpus_pipeline.dissimilar_documents):
         assert sorted(map(tuple, stage(spark, docs, "").collect())) == sorted((1, text) for text in texts)
+
+
+def test_all_documents_stay_without_labels(spark, scratch):
+    docs = spark.createDataFrame([(1, "Some words."), (2, "More words.")], SCHEMA)
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    assert corpus_pipeline.good_documents(spark, docs, scratch).count() == 2
