@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewise.llm.byte_codec import coding_digests
+from pricewise.llm.contamination import benchmark_passages
 from pricewise.llm.exact_dedup import exact_duplicates
 from pricewise.llm.packing import pack_documents
 from pricewise.llm.pages import extract_text
 from pricewise.llm.quality import NeighbourVote, fit_quality, score_quality
+from pricewise.llm.search import ranked_search
 from pricewise.llm.simhash import simhash_groups
 from pricewise.llm.storage import stored
 from pricewise.llm.token_counts import count_tokens
@@ -89,3 +91,17 @@ def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page with its length in characters."""
     return extract_text(read_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")).select(
+        "item_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score")
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document stand in ten-word passages of benchmark items, and of how many items."""
+    found = benchmark_passages(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
