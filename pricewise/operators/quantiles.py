@@ -10,7 +10,9 @@ rows. This operator reaches the same exact answer in three aggregate passes:
    proves the bracket holds the wanted ranks (a group whose sketch missed is
    widened to its whole range);
 3. only the values inside the brackets (a tiny fraction of each group) are
-   ranked, and the two neighbours of each wanted position are interpolated.
+   counted, once per distinct value. Running sums over these counts tell which
+   values stand at the two neighbours of each wanted position, and these are
+   interpolated. So a value that a large share of the rows holds is one row.
 """
 
 from __future__ import annotations
@@ -76,12 +78,13 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: dict[st
     v2 = vals.alias("v2")
     inside = v2.join(b, _on(keys, v2, b)).filter((F.col("_v") >= F.col("_L")) & (F.col("_v") <= F.col("_U"))).select(
         *[F.col(f"b.{k}").alias(k) for k in keys], "_i", "_v", "_n", "_pos", "_r0", "_r1", "_below")
-    ranked = inside.withColumn(
-        "_rank", F.col("_below") - 1 + F.row_number().over(Window.partitionBy(*keys, "_i").orderBy("_v")))
-    picked = ranked.filter((F.col("_rank") == F.col("_r0")) | (F.col("_rank") == F.col("_r1"))).groupBy(
-        *keys, "_i").agg(
-        F.first("_n").alias("_n"), F.first("_pos").alias("_pos"), F.first("_r0").alias("_r0"),
-        F.min("_v").alias("_v0"), F.max("_v").alias("_v1"))
+    group = [*keys, "_i", "_n", "_pos", "_r0", "_r1", "_below"]
+    counted = inside.groupBy(*group, "_v").agg(F.count("*").alias("_copies"))
+    # Positions of a value are those from the end of the last smaller value up to its own end.
+    upto = Window.partitionBy(*keys, "_i").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = counted.withColumn("_end", F.col("_below") + F.sum("_copies").over(upto))
+    holds_position = [(F.col(r) >= F.col("_end") - F.col("_copies")) & (F.col(r) < F.col("_end")) for r in ("_r0", "_r1")]
+    picked = placed.groupBy(*group).agg(*[F.max(F.when(held, F.col("_v"))).alias(v) for held, v in zip(holds_position, ("_v0", "_v1"))])
     interpolated = picked.withColumn(
         "_q", F.col("_v0") + (F.col("_pos") - F.col("_r0").cast("double")) * (F.col("_v1") - F.col("_v0")))
     wide = interpolated.groupBy(*keys).agg(

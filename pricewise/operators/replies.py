@@ -35,18 +35,43 @@ def failed_replies(responses: DataFrame, columns: list[str] | None = None) -> Da
     return unique_replies(responses.filter(F.col("status_code") != OK), columns)
 
 
+# What comes before the next number outside of strings, and the number. Object keys and malformed numbers are none.
+NUMBER = (r'\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"\d-]++)*+)'
+          r'(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?![\w.+-]|\s*:)')
+# The opening quote of a string that begins with a brace.
+BRACED_STRING = r'(?<!\\)"(?=\{|\\u007[bB])'
+STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _product_texts(body):
+    """The elements of ``data.products`` as text, NULL unless the whole body is valid JSON with such an array.
+
+    The parser stops at the end of the first value and would not see text after
+    it. So the body is read as the first of two array elements. The second holds
+    the body's hash, which no text inside the body can stand in for.
+    """
+    mark = F.xxhash64(body).cast("string")
+    pair = F.from_json(F.concat(F.lit("["), body, F.lit(',{"end":"'), mark, F.lit('"}]')),
+                       "array<struct<data:struct<products:array<string>>,end:string>>", STRICT_JSON)
+    # Passing the parsed pair through a function keeps it from being parsed again at each mention.
+    return F.transform(F.array(pair), lambda p: F.when((F.size(p) == 2) & (p[1]["end"] == mark), p[0]["data"]["products"]))[0]
+
+
 def products_array(body):
     """The ``data.products`` array of a body, NULL when the whole body is not valid JSON with such an array.
 
-    The parser stops at the end of the first value, so the body is read as the
-    only element of an array, which text after it would break. Elements are read
-    as text first; those that are not objects become NULL and leave the others.
+    Elements that are not objects become NULL and leave the others. Numbers are
+    put in quotes first, so that they come out as written (``1.50``).
     """
-    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
-    whole = F.from_json(F.concat(F.lit('{"v":['), body, F.lit("]}")),
-                        "v array<struct<data:struct<products:array<string>>>>", strict)["v"]
-    elements = F.when(F.size(whole) == 1, whole[0]["data"]["products"])
-    return F.transform(elements, lambda text: F.when(text.startswith("{"), F.from_json(text, PRODUCT_STRUCT, strict)))
+    def product(text, kind):
+        return F.when(kind.startswith("{"), F.from_json(text, PRODUCT_STRUCT, STRICT_JSON))
+
+    quoted = F.regexp_replace(body, NUMBER, '$1"$2"')
+    # A string may itself look like an object: where that can be, strings are told apart by a blank put before the brace.
+    marked = _product_texts(F.regexp_replace(quoted, BRACED_STRING, '" '))
+    braced = F.contains(body, F.lit('"{')) | F.contains(F.lower(body), F.lit('"\\u007b'))
+    return (F.when(braced, F.zip_with(_product_texts(quoted), marked, product))
+            .otherwise(F.transform(_product_texts(quoted), lambda text: product(text, text))))
 
 
 def explode_products(replies: DataFrame, keep: list[str]) -> DataFrame:

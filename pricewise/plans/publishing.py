@@ -21,7 +21,7 @@ PUBLISHED_SCHEMA = T.StructType(TYPED_LISTING_SCHEMA.fields + [
 
 
 def csv_roundtrip(spark: SparkSession, tables_dir: str, target_uri: str | None = None) -> DataFrame:
-    """Write typed current listings as CSV with a header (overwriting) and read them back with the schema."""
+    """Replace the CSV table at ``target_uri`` by the typed current listings and read them back with the schema."""
     cur = current_listings(listing_rows(spark, tables_dir), []).select(*LISTING_FIELDS)
     target = target_uri or new_work_dir(spark, "listings-csv")
     files.write_csv(cur, target)
@@ -30,7 +30,7 @@ def csv_roundtrip(spark: SparkSession, tables_dir: str, target_uri: str | None =
 
 def publish_listings(spark: SparkSession, tables_dir: str, target_uri: str | None = None,
                      fmt: str = "parquet") -> DataFrame:
-    """Publish typed current listings partitioned by category (overwriting) and return them as read back."""
+    """Replace the table at ``target_uri`` by the typed current listings, by category, and return them as read back."""
     cur = current_listings(listing_rows(spark, tables_dir))
     target = target_uri or new_work_dir(spark, "published-listings")
     files.publish(cur, target, fmt=fmt)
@@ -43,12 +43,7 @@ def csv_scan(spark: SparkSession, root_uri: str) -> DataFrame:
     return files.read_listing_csv(spark, root_uri)
 
 
-# ---------------------------------------------------------------------------
-# Day-by-day upsert
-# ---------------------------------------------------------------------------
-
 FILE_DAY = r"dt=(\d{4}-\d{2}-\d{2})"
-UPSERT_ORDER = ["captured_at", "source_file", "line_no"]
 
 
 def file_day(source_file, captured_at=None):
@@ -62,17 +57,31 @@ def file_day(source_file, captured_at=None):
     return named if captured_at is None else F.coalesce(named, F.to_date(captured_at))
 
 
-def _fs(spark: SparkSession, uri: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(uri)
-    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def load_listing_files(spark: SparkSession, root_uri: str) -> DataFrame:
+    """Typed current listings from the published CSV files below ``root_uri``.
+
+    Files hold no capture time, so the current line of a product is that of the
+    latest file day, which their paths name together with the category. The
+    modelling and pricing jobs accept this table in place of the listing rows.
+    """
+    path = F.col("source_file")
+    lines = csv_scan(spark, root_uri).withColumns({
+        "file_day": file_day(path), "category_id": F.nullif(F.regexp_extract(path, "category=([^/]*)/", 1), F.lit(""))})
+    order = ["file_day", "source_file", "line_no"]
+    latest = keyed_rows(lines).groupBy("asin").agg(F.max(F.struct(*order, *LISTING_FIELDS[1:], "category_id")).alias("line"))
+    return type_numbers(latest.select("asin", "line.*")).select(*LISTING_FIELDS, "category_id", "file_day")
+
+
+# ---------------------------------------------------------------------------
+# Day-by-day upsert
+# ---------------------------------------------------------------------------
+
+UPSERT_ORDER = ["captured_at", "source_file", "line_no"]
 
 
 def _merges(spark: SparkSession, table_uri: str, day: str = "*") -> list[str]:
     """Folders of the committed merges, found with one glob over their commit markers."""
-    _, fs = _fs(spark, table_uri)
-    found = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table_uri}/day={day}/merge=*/_SUCCESS"))
-    return sorted(s.getPath().getParent().toString() for s in found or [])
+    return [marker.rpartition("/")[0] for marker in files.find_paths(spark, f"{table_uri}/day={day}/merge=*/_SUCCESS")]
 
 
 def merged_versions(spark: SparkSession, table_uri: str) -> list[str]:

@@ -139,20 +139,26 @@ def _matched_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replies.filter(F.col("request_id").isNotNull())
 
 
-def unfetched_requests(spark: SparkSession, tables_dir: str, backlog_uri: str | None = None) -> DataFrame:
-    """Requests with no successful reply, with their attempts and last outcome: the retry backlog.
-
-    The backlog is also written to the new folder ``backlog_uri`` in the request
-    table's own shape, as the input of the next fetch run.
-    """
+def retry_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests with no successful reply, with their ``attempts`` and ``_last`` reply."""
     per_request = _matched_replies(spark, tables_dir).groupBy("request_id").agg(
         F.count("*").alias("attempts"),
         F.max((F.col("status_code") == rp.OK).cast("int")).alias("_ok"),
         F.max(F.struct("fetched_at", "response_id", "status_code")).alias("_last"),
     )
     requests = catalog_requests(spark, tables_dir)
-    backlog = materialize(requests.join(per_request, "request_id", "left").filter(F.coalesce(F.col("_ok"), F.lit(0)) == 0))
-    backlog.select(*requests.columns).write.parquet(backlog_uri or new_work_dir(spark, "retry-backlog"))
+    return requests.join(per_request, "request_id", "left").filter(F.coalesce(F.col("_ok"), F.lit(0)) == 0)
+
+
+def unfetched_requests(spark: SparkSession, tables_dir: str, backlog_uri: str | None = None) -> DataFrame:
+    """Requests with no successful reply, with their attempts and last outcome: the retry backlog.
+
+    The backlog is also written to the new folder ``backlog_uri`` in the request
+    table's own shape, as the input of the next fetch run.
+    """
+    backlog = materialize(retry_backlog(spark, tables_dir))
+    (backlog.select(*catalog_requests(spark, tables_dir).columns)
+     .write.parquet(backlog_uri or new_work_dir(spark, "retry-backlog")))
     return backlog.select("request_id", "category_id", "page", "country",
                           F.coalesce(F.col("attempts"), F.lit(0).cast("bigint")).alias("attempts"),
                           F.col("_last.status_code").alias("last_status"),
@@ -230,8 +236,9 @@ def price_changes(observations: DataFrame, bucket: str = "hour") -> DataFrame:
 def price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every price change of every product seen in replies, with the change in percent."""
     seen = sightings(catalog_responses(spark, tables_dir), ["response_id", "fetched_at"])
-    obs = seen.select("asin", "fetched_at", "response_id", "position",
-                      fx.money_amount(F.col("product_price")).alias("price"))
+    # The previous price and the summary per time bucket both read the sightings: parse the bodies once.
+    obs = materialize(seen.select("asin", "fetched_at", "response_id", "position",
+                                  fx.money_amount(F.col("product_price")).alias("price")))
     changes = price_changes(obs)
     return changes.select(
         "asin", "fetched_at", "response_id", "position", "old_price", F.col("price").alias("new_price"),

@@ -232,13 +232,24 @@ def test_numeric_defaults(spark, tables):
 
 
 def test_only_whole_json_and_object_elements_count(spark):
-    # Made-up bodies: text after the JSON, single quotes, and elements that are no objects.
+    # Made-up bodies: text after the JSON, single quotes, numbers JSON lacks, and elements that are no objects but may look like one.
     from pricewise.operators.replies import explode_products
     good = '{"data":{"products":[{"asin":"A"},"text",7,null,{"asin":"B","product_price":"$1.50"}]}}'
-    bodies = [good, good + " trailing", good.replace('"', "'"), good + good, "oops", "{}", None, good[:40]]
+    texts = r'{"data":{"products":["{\"asin\":\"no\"}","\u007b\"asin\":1}",{"asin":"C","product_title":"{red}, \"{blue}"}]}}'
+    bodies = [good, good + " trailing", good.replace('"', "'"), good + good, "oops", "{}", None, good[:40], texts, good + "]} junk", good + "],[1",
+              "1],[" + good, good.replace("7", "NaN"), good.replace("7", "07"), good.replace('{"data"', '{1:2,"data"')]
     rows = spark.createDataFrame(list(enumerate(bodies)), "response_id long, body string")
-    found = [(r["response_id"], r["position"], r["asin"]) for r in explode_products(rows, ["response_id"]).collect()]
-    assert sorted(found) == [(0, 0, "A"), (0, 4, "B")]
+    found = [(r["response_id"], r["position"], r["asin"], r["product_title"]) for r in explode_products(rows, ["response_id"]).collect()]
+    assert sorted(found, key=str) == [(0, 0, "A", None), (0, 4, "B", None), (8, 2, "C", '{red}, "{blue}')]
+
+
+def test_numbers_come_out_as_written(spark):
+    # Made-up numbers that lose digits or change their form when read as doubles, and text that only looks like them.
+    from pricewise.operators.replies import explode_products
+    written = ["1.50", "-0.10e5", "12345678901234567890.5", "0.00010", "7", "-0", "true", '"a: 1.50, \\" [2.0]"']
+    body = '{"n":[1.0, 2],"data":{"products":[' + ",".join('{"asin" : %s}' % text for text in written) + "]}}"
+    found = explode_products(spark.createDataFrame([(1, body)], "response_id long, body string"), ["response_id"]).orderBy("position").collect()
+    assert [r["asin"] for r in found] == [*written[:-1], 'a: 1.50, " [2.0]']
 
 
 def test_elasticity_is_the_slope_of_logs(spark, data_root):
