@@ -28,18 +28,26 @@ FEATURE_SETS = {"price": (PRICE_FEATURES, PRICE_LABEL), "demand": (DEMAND_FEATUR
 MODEL_KINDS = {kind.__name__: kind for kind in (LinearRegressionModel, RandomForestRegressionModel, GBTRegressionModel)}
 
 
+#: Each derived feature, and the listing values that it is computed from.
+DERIVED_FEATURES = {
+    "discount_percentage": (fx.discount_percentage, ("price", "list")),
+    "offer_intensity": (fx.offer_intensity, ("offers", "min_offer")),
+    "weighted_rating": (fx.weighted_rating, ("rating", "sales")),
+    "price_competitiveness": (fx.price_competitiveness, ("price", "min_offer")),
+}
+
+
+def leak_free(names: list[str], label: str) -> list[str]:
+    """The features among ``names`` that are not computed from ``label``."""
+    return [n for n in names if label not in (DERIVED_FEATURES[n][1] if n in DERIVED_FEATURES else (n,))]
+
+
 def feature_columns(price: Column | None = None) -> dict[str, Column]:
     """Every model feature as a double column over a typed listing; ``price`` overrides the price."""
     c = {short: F.col(name).cast("double") for short, name in SHORT_NAMES.items()}
     if price is not None:
         c["price"] = price
-    return {
-        **c,
-        "discount_percentage": fx.discount_percentage(c["price"], c["list"]),
-        "offer_intensity": fx.offer_intensity(c["offers"], c["min_offer"]),
-        "weighted_rating": fx.weighted_rating(c["rating"], c["sales"]),
-        "price_competitiveness": fx.price_competitiveness(c["price"], c["min_offer"]),
-    }
+    return c | {name: feature(*[c[value] for value in values]) for name, (feature, values) in DERIVED_FEATURES.items()}
 
 
 def feature_frame(listings: DataFrame, model_set: str, keep: list[str] = (), seed: int = 42,
@@ -125,7 +133,8 @@ class FittedRegressor:
     extra: dict = field(default_factory=dict)
 
     def vectors(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("features", array_to_vector(F.array(*self.scaling.scaled())))
+        # A feature without any known train value has no mean: its NULLs become 0.
+        return df.withColumn("features", array_to_vector(F.array(*[F.coalesce(c, F.lit(0.0)) for c in self.scaling.scaled()])))
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``prediction`` to rows carrying the feature columns (NULLs allowed)."""

@@ -8,8 +8,7 @@ between its bounds. Two forms are provided:
   the search is a single projection with no explode and no shuffle;
 - *exploded*: when demand comes from a fitted model, the grid is exploded to
   one row per candidate, scored by one ``transform`` and folded back per
-  product. The explode keeps the product partitioning, so the fold needs no
-  extra exchange.
+  product with one shuffle.
 """
 
 from __future__ import annotations
@@ -120,6 +119,32 @@ class LinearDemand:
         return F.greatest(F.lit(0.0), F.lit(self.intercept) + F.lit(self.slope) * discount_at(p, list_price))
 
 
+@dataclass(frozen=True)
+class PowerDemand:
+    """``sales * (p / price) ** elasticity``, with each listing's own current sales, price and elasticity."""
+
+    sales: Column
+    price: Column
+    elasticity: Column
+
+    def at(self, p: Column, list_price: Column) -> Column:
+        return self.sales * F.pow(F.try_divide(p, self.price), self.elasticity)
+
+
+def fit_elasticity(lines: DataFrame, segment: str, digits: int = 4) -> DataFrame:
+    """Per ``segment``, how strongly sales answer to price: the slope of log sales on log price within products.
+
+    Only changes within a product count, so dear and cheap products may sell
+    differently for other reasons. Products are summed up first and shuffle one
+    row per task. NULL where no product of the segment had two prices.
+    """
+    x, y = F.ln(PRICE), F.ln("sales_volume")
+    products = lines.groupBy(segment, "asin").agg(
+        (F.covar_pop(y, x) * F.count("*")).alias("xy"), (F.var_pop(x) * F.count("*")).alias("xx"),
+        (F.min(PRICE) < F.max(PRICE)).alias("moved")).filter("moved")
+    return products.groupBy(segment).agg(round_half_away(F.sum("xy") / F.sum("xx"), digits).alias("elasticity"))
+
+
 def fit_linear_demand(ok: DataFrame, digits: int | None = 4) -> LinearDemand:
     """Least-squares intercept and slope of sales on the current discount over eligible listings.
 
@@ -137,7 +162,7 @@ def fit_linear_demand(ok: DataFrame, digits: int | None = 4) -> LinearDemand:
     if digits is not None:
         fit = fit.select(round_half_away(F.col("a"), digits).alias("a"),
                          round_half_away(F.col("b"), digits).alias("b"),
-                         F.col("mean"))
+                         round_half_away(F.col("mean"), digits).alias("mean"))
     row = fit.first()
     if row is None or row["b"] is None:
         mean = 0.0 if row is None or row["mean"] is None else float(row["mean"])
@@ -145,7 +170,7 @@ def fit_linear_demand(ok: DataFrame, digits: int | None = 4) -> LinearDemand:
     return LinearDemand(float(row["a"]), float(row["b"]))
 
 
-def search_in_row(ok: DataFrame, demand: LinearDemand, policy: PricePolicy = DEFAULT_POLICY) -> DataFrame:
+def search_in_row(ok: DataFrame, demand: LinearDemand | PowerDemand, policy: PricePolicy = DEFAULT_POLICY) -> DataFrame:
     """Score the whole grid inside each eligible row with array columns.
 
     Adds ``prices``, ``sales``, ``profits`` (arrays in step order), ``best_step``
@@ -214,8 +239,8 @@ def fold_candidates(scored: DataFrame, keep: list[str], policy: PricePolicy = DE
     """Per product: best candidate (earliest step on ties), current profit, uplift and optional curves.
 
     ``scored`` carries ``step``, ``candidate_price``, ``projected_sales`` and
-    ``profit`` per candidate. The grouping key is the product, whose rows sit
-    in one partition already, so the fold adds no exchange.
+    ``profit`` per candidate. Each task keeps one best candidate per product
+    before the shuffle, unless ``curves`` asks for all of them.
     """
     grid = F.col("step") >= 0
     cand = F.struct(F.col("step"), F.col("candidate_price"), F.col("projected_sales"), F.col("profit"))

@@ -244,32 +244,47 @@ def price_competitiveness(spark: SparkSession, tables_dir: str) -> DataFrame:
         .alias("price_competitiveness"))
 
 
+def _with_means(lines: DataFrame) -> DataFrame:
+    """Add the mean of each numeric field as ``_m_<field>``: one global aggregate of one row, sent to every task."""
+    means = lines.agg(*[F.avg(F.col(c).cast("double")).alias(f"_m_{c}") for c in NUMERIC_FIELDS])
+    return lines.crossJoin(F.broadcast(means))
+
+
+def _filled(name: str):
+    return F.coalesce(F.col(name).cast("double"), F.col(f"_m_{name}"))
+
+
 def impute_means(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Unknown (NULL or zero) numeric values filled with the column mean into ``<field>_imputed``.
+    """Unknown (NULL or zero) numeric values filled with the column mean into ``<field>_imputed``."""
+    filled = _with_means(null_zeros(cast_listings(spark, tables_dir)))
+    return filled.select(*LINE_KEY, *[_filled(c).alias(f"{c}_imputed") for c in NUMERIC_FIELDS])
 
-    The means are one global aggregate (one row), broadcast to every task.
-    """
-    lines = null_zeros(cast_listings(spark, tables_dir))
-    means = lines.agg(*[F.avg(F.col(c).cast("double")).alias(f"_m_{c}") for c in NUMERIC_FIELDS])
-    filled = lines.crossJoin(F.broadcast(means))
-    return filled.select(*LINE_KEY, *[
-        F.coalesce(F.col(c).cast("double"), F.col(f"_m_{c}")).alias(f"{c}_imputed") for c in NUMERIC_FIELDS])
+
+def _features(rating) -> list:
+    """The five pricing features and the review flag, which is set where ``rating`` is known and positive."""
+    price, list_price, min_offer = F.col(PRICE), F.col(LIST), F.col("product_minimum_offer_price")
+    return [
+        fx.discount_percentage(price, list_price).alias("discount_percentage"),
+        fx.offer_intensity(F.col("product_num_offers"), min_offer).alias("offer_intensity"),
+        fx.has_reviews(rating).alias("has_reviews"),
+        fx.weighted_rating(F.col("product_star_rating"), F.col("sales_volume")).alias("weighted_rating"),
+        fx.price_competitiveness(price, min_offer).alias("price_competitiveness"),
+    ]
 
 
 def prepare_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct line typed, its title decoded, with the five pricing features and the review flag."""
     lines = type_numbers(_lines(spark, tables_dir, LISTING_FIELDS))
-    price, rating, sales = F.col(PRICE), F.col("product_star_rating"), F.col("sales_volume")
-    offers, list_price, min_offer = F.col("product_num_offers"), F.col(LIST), F.col("product_minimum_offer_price")
-    return lines.select(
-        *LINE_KEY, "asin", fx.decode_entities(F.col("product_title")).alias("product_title"),
-        *NUMERIC_FIELDS,
-        fx.discount_percentage(price, list_price).alias("discount_percentage"),
-        fx.offer_intensity(offers, min_offer).alias("offer_intensity"),
-        fx.has_reviews(rating).alias("has_reviews"),
-        fx.weighted_rating(rating, sales).alias("weighted_rating"),
-        fx.price_competitiveness(price, min_offer).alias("price_competitiveness"),
-    )
+    return lines.select(*LINE_KEY, "asin", fx.decode_entities(F.col("product_title")).alias("product_title"),
+                        *NUMERIC_FIELDS, *_features(F.col("product_star_rating")))
+
+
+def prepare_imputed_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As ``prepare_listings``, but zeros count as unknown, and the features use column means in place of unknown values."""
+    lines = _with_means(null_zeros(type_numbers(_lines(spark, tables_dir, LISTING_FIELDS))))
+    lines = lines.withColumn("_rating", F.col("product_star_rating")).withColumns({c: _filled(c) for c in NUMERIC_FIELDS})
+    return lines.select(*LINE_KEY, "asin", fx.decode_entities(F.col("product_title")).alias("product_title"),
+                        *NUMERIC_FIELDS, *_features(F.col("_rating")))
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:

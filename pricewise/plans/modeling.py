@@ -9,6 +9,9 @@ of re-aggregating the raw listing rows.
 
 from __future__ import annotations
 
+import uuid
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +19,9 @@ from pricewise.operators import diagnostics as dg
 from pricewise.operators import modeling as md
 from pricewise.operators.listings import current_listings
 from pricewise.plans.listings import _category_names, preview_listings
-from pricewise.schema import DEMAND_FEATURES, PRICE_FEATURES
+from pricewise.schema import DEMAND_FEATURES, LISTING_FIELDS, PRICE_FEATURES
 from pricewise.session import materialize, new_work_dir
+from pricewise.sources.files import find_paths
 from pricewise.sources.tables import listing_rows
 
 
@@ -212,31 +216,45 @@ def score_catalog_demand(spark: SparkSession, tables_dir: str, model_uri: str |
     The model that ``demand_model`` kept at ``model_uri`` is used if given; otherwise one is fitted.
     """
     frame = demand_frame(spark, tables_dir)
-    fitted = md.load_regressor(spark, model_uri) if model_uri else fit_demand_model(frame)
-    scored = fitted.transform(frame)
-    return scored.select("asin", F.col("label").cast("bigint").alias("actual_sales"),
-                         F.greatest(F.lit(0.0), F.nanvl(F.col("prediction"), F.lit(0.0))).alias("predicted_sales"))
+    return _demand_scores(frame, md.load_regressor(spark, model_uri) if model_uri else fit_demand_model(frame))
+
+
+def _demand_scores(frame: DataFrame, fitted: md.FittedRegressor) -> DataFrame:
+    return fitted.transform(frame).select(
+        "asin", F.col("label").cast("bigint").alias("actual_sales"),
+        F.greatest(F.lit(0.0), F.nanvl(F.col("prediction"), F.lit(0.0))).alias("predicted_sales"))
+
+
+def _split_sizes(frame: DataFrame) -> tuple[int, int]:
+    """How many listings with a known label are in the train and in the test split."""
+    known = frame.filter(F.col("label").isNotNull())
+    return tuple(known.agg(F.count_if(F.col("split") == "train"), F.count_if(F.col("split") == "test")).first())
+
+
+def price_estimators() -> dict:
+    """The compared price models by name."""
+    return {"linear": md.linear_regression(), "forest": md.random_forest(), "boosted": md.boosted_trees()}
 
 
-def price_model_comparison(spark: SparkSession, tables_dir: str, report_uri: str | None = None) -> DataFrame:
+def price_model_comparison(spark: SparkSession, tables_dir: str, report_uri: str | None = None,
+                           listings: DataFrame | None = None) -> DataFrame:
     """Linear, forest and boosted price models on one split: hold-out MAE and RMSE per model.
 
+    ``listings`` takes a typed listings table, such as that of
+    ``load_listing_files``, in place of the current listings of ``tables_dir``.
     Also writes, below ``report_uri``, the boosted model's feature
     importances, predicted-versus-actual, histogram and density tables per
     model and the preview of the first 20 current listings.
     """
-    frame = price_frame(spark, tables_dir)
-    counts = frame.filter(F.col("label").isNotNull()).groupBy().agg(
-        F.count(F.when(F.col("split") == "train", 1)).alias("n_train"),
-        F.count(F.when(F.col("split") == "test", 1)).alias("n_test")).first()
-    estimators = {"linear": md.linear_regression(), "forest": md.random_forest(), "boosted": md.boosted_trees()}
+    frame = price_frame(spark, tables_dir) if listings is None else materialize(md.feature_frame(listings, "price"))
+    sizes, estimators = _split_sizes(frame), price_estimators()
     uri = (report_uri or new_work_dir(spark, "price-models")).rstrip("/")
     rows = []
     for name, est in estimators.items():
         fitted = fit_price_model(frame, est)
         pred = materialize(_predict_holdout(frame, fitted))
         err = dg.regression_errors(pred).first()
-        rows.append((name, counts["n_train"], counts["n_test"], err["mae"], err["rmse"]))
+        rows.append((name, *sizes, err["mae"], err["rmse"]))
         _with_identity_line(pred).write.parquet(f"{uri}/predicted_vs_actual/model={name}")
         dg.auto_histogram(_series(pred)).write.parquet(f"{uri}/histogram/model={name}")
         dg.gaussian_density(_series(pred)).write.parquet(f"{uri}/density/model={name}")
@@ -244,10 +262,69 @@ def price_model_comparison(spark: SparkSession, tables_dir: str, report_uri: str
             fitted.save(f"{uri}/boosted")
             dg.split_gain_shares(dg.tree_nodes(spark, f"{uri}/boosted/model"), PRICE_FEATURES) \
                 .write.parquet(f"{uri}/feature_importance")
-    preview_listings(spark, tables_dir).write.parquet(f"{uri}/preview")
+    preview = preview_listings(spark, tables_dir) if listings is None else listings.select(*LISTING_FIELDS).orderBy("asin").limit(20)
+    preview.write.parquet(f"{uri}/preview")
     return spark.createDataFrame(rows, "model string, n_train bigint, n_test bigint, mae double, rmse double")
 
 
+def leak_free_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hold-out errors of the price and demand models without features computed from their own label.
+
+    Such features give the label away in training and are unknown in use, so
+    only these errors say how well a price or a demand can be predicted.
+    """
+    cur, rows = materialize(_listings(spark, tables_dir)), []
+    for model_set, estimators in (("price", price_estimators()), ("demand", {"boosted": md.boosted_trees()})):
+        names, label = md.FEATURE_SETS[model_set]
+        frame = materialize(md.feature_frame(cur, model_set))
+        for name, estimator in estimators.items():
+            errors = _holdout_errors(frame, md.fit_regressor(frame, md.leak_free(names, label), estimator)).first()
+            rows.append((label, name, *_split_sizes(frame), errors["mae"], errors["rmse"]))
+    return spark.createDataFrame(rows, "label string, model string, n_train bigint, n_test bigint, mae double, rmse double")
+
+
+# ---------------------------------------------------------------------------
+# Fitting in one run, scoring in later ones
+# ---------------------------------------------------------------------------
+
+def keep_demand_model(lines: DataFrame, before: date, models_uri: str) -> bool:
+    """Fit the demand model on listing lines captured before a day and keep it below ``models_uri``.
+
+    False, and nothing kept, where no such line has a known sales volume.
+    """
+    known = current_listings(lines.filter(F.col("captured_at") < F.lit(before)), [])
+    frame = materialize(md.feature_frame(known, "demand"))
+    if _split_sizes(frame)[0] == 0:
+        return False
+    fit_demand_model(frame).save(f"{models_uri}/before={before}/{uuid.uuid4().hex}")
+    return True
+
+
+def kept_demand_model(spark: SparkSession, day: date, models_uri: str) -> md.FittedRegressor | None:
+    """The newest model below ``models_uri`` that saw nothing captured on ``day`` or later; None without one."""
+    # The scaling is written last, so a model without it was never finished.
+    kept = [path for path in find_paths(spark, f"{models_uri}/before=*/*/scaling/_SUCCESS")
+            if path.rpartition("/before=")[2][:10] <= day.isoformat()]
+    return md.load_regressor(spark, kept[-1].removesuffix("/scaling/_SUCCESS")) if kept else None
+
+
+def score_new_listings(spark: SparkSession, tables_dir: str, models_uri: str | None = None) -> DataFrame:
+    """Score the listings of the last captured day with a demand model kept from the days before.
+
+    The model is fitted only where ``models_uri`` holds none for that day yet,
+    so further runs on that day score without fitting.
+    """
+    lines, uri = listing_rows(spark, tables_dir), models_uri or new_work_dir(spark, "demand-models")
+    day = lines.agg(F.to_date(F.max("captured_at"))).first()[0]
+    fitted = None
+    if day is not None and (find_paths(spark, f"{uri}/before={day}/*/scaling/_SUCCESS") or keep_demand_model(lines, day, uri)):
+        fitted = kept_demand_model(spark, day, uri)
+    if fitted is None:
+        return spark.createDataFrame([], "asin string, actual_sales bigint, predicted_sales double")
+    new = current_listings(lines.filter(F.to_date("captured_at") == F.lit(day)), [])
+    return _demand_scores(md.feature_frame(new, "demand"), fitted)
+
+
 # ---------------------------------------------------------------------------
 # Price optimization with the boosted demand model
 # ---------------------------------------------------------------------------
@@ -269,9 +346,7 @@ def model_price_search(listings: DataFrame, fitted: md.FittedRegressor, policy=N
 
     Candidates (plus one baseline row at the current price) are exploded,
     their price-dependent features recomputed, all scored in one
-    ``transform`` and folded back per product. The product rows arrive
-    partitioned by key, the explode keeps that partitioning, so the fold
-    needs no further exchange.
+    ``transform`` and folded back per product.
     """
     from pricewise.operators import optimize as opt
     policy = policy or opt.DEFAULT_POLICY
@@ -303,23 +378,27 @@ def _recommendation_table(listings: DataFrame, fitted: md.FittedRegressor, title
     return out
 
 
-def _demand_report(frame: DataFrame, fitted: md.FittedRegressor) -> DataFrame:
+def _holdout_errors(frame: DataFrame, fitted: md.FittedRegressor) -> DataFrame:
     pred = _predict_holdout(frame, fitted)
     return dg.regression_errors(pred.withColumn("actual", F.col("actual").cast("double")))
 
 
-def catalog_price_optimization(spark: SparkSession, tables_dir: str, out_uri: str | None = None) -> DataFrame:
+def catalog_price_optimization(spark: SparkSession, tables_dir: str, out_uri: str | None = None,
+                               listings: DataFrame | None = None) -> DataFrame:
     """Fit the boosted demand model and recommend the most profitable grid price for every current listing.
 
-    Writes, below ``out_uri``: the demand model's hold-out MAE and RMSE, the
+    ``listings`` takes a typed listings table, such as that of
+    ``load_listing_files``, in place of the current listings of ``tables_dir``.
+    Writes, below ``out_uri``: the demand model, its hold-out MAE and RMSE, the
     recommendation table and the 30-step response curve of every eligible
     product. Returns the recommendation table as written.
     """
-    cur = materialize(_listings(spark, tables_dir))
+    cur = materialize(_listings(spark, tables_dir) if listings is None else listings)
     frame = materialize(md.feature_frame(cur, "demand"))
     fitted = fit_demand_model(frame)
     uri = (out_uri or new_work_dir(spark, "price-optimization")).rstrip("/")
-    _demand_report(frame, fitted).write.parquet(f"{uri}/demand_metrics")
+    fitted.save(f"{uri}/demand_model")
+    _holdout_errors(frame, fitted).write.parquet(f"{uri}/demand_metrics")
     table = materialize(_recommendation_table(cur, fitted, F.col("product_title"), curves=True))
     curves = table.filter(F.col("prices").isNotNull()).select(
         "asin", F.posexplode(F.arrays_zip("prices", "profits", "sales")).alias("step", "c")).select(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pricewise.functions import decode_entities, round_half_away
 from pricewise.operators import optimize as opt
-from pricewise.operators.listings import current_listings
+from pricewise.operators.listings import current_listings, keyed_rows, typed_lines
 from pricewise.session import materialize
 from pricewise.sources.tables import catalog_categories, listing_rows
 
@@ -158,6 +158,26 @@ def linear_demand_price_search(spark: SparkSession, tables_dir: str) -> DataFram
     return searched.select("asin", "status", *[F.when(ok, v).alias(k) for k, v in rec.items()])
 
 
+def segment_price_optimization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profit-maximising price for every current listing from the price elasticity of its category.
+
+    Elasticities come from products whose published price changed. Listings in
+    categories without such products, or without sales, get no recommendation.
+    """
+    lines = typed_lines(keyed_rows(listing_rows(spark, tables_dir)), ["category_id"])
+    elasticity = opt.fit_elasticity(lines.filter((F.col(opt.PRICE) > 0) & (F.col("sales_volume") > 0)), "category_id")
+    # One row per category, a table that does not grow with the listings.
+    cur = opt.with_bounds(_current(spark, tables_dir)).join(F.broadcast(elasticity), "category_id", "left")
+    sales = F.col("sales_volume").cast("double")
+    known = F.coalesce(F.col("elasticity").isNotNull() & (sales > 0), F.lit(False))
+    cur = cur.withColumn("status", F.when((F.col("status") == opt.STATUS_OK) & ~known, "no_demand").otherwise(F.col("status")))
+    searched = opt.search_in_row(cur, opt.PowerDemand(sales, F.col(opt.PRICE), F.col("elasticity")))
+    found = {"current_profit_estimate": "current_profit", "optimal_profit_estimate": "optimal_profit"}
+    return searched.select(
+        "asin", "status", "category_id", "elasticity", F.col(opt.PRICE).alias("current_price"),
+        *[F.when(F.col("status") == opt.STATUS_OK, F.col(found.get(c, c))).alias(c) for c in RECOMMENDATION_COLUMNS[1:]])
+
+
 def recommendation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report lines for eligible listings: short decoded title, rounded prices, percentages and units."""
     searched, _ = _searched(spark, tables_dir)

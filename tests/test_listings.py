@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_left, bisect_right
+
 import pandas as pd
 import pytest
 
@@ -54,3 +57,28 @@ def test_validation_matches_line_by_line_check(spark, data_root, scratch, scale)
     assert quarantine == {key: issues for key, issues in expected.items() if issues}
     if scale == "odd":
         assert any(issues for issues in expected.values())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_estimates_stay_within_their_error(spark, data_root, scale):
+    tables = f"{data_root}/{scale}"
+    rows = listings.listing_rows(spark, tables).toPandas()
+    products = rows[rows["asin"].fillna("").str.strip() != ""]
+    exact = products.groupby(["category_id", products["captured_at"].dt.date])["asin"].agg(["size", "nunique"])
+    found = listings.approx_distinct_products(spark, tables).collect()
+    assert len(found) == len(exact)
+    for r in found:
+        size, distinct = exact.loc[(r["category_id"], r["day"])]
+        assert r["rows"] == size and abs(r["distinct_products"] - distinct) <= max(2, 0.05 * distinct)
+
+    lines = rows.drop_duplicates(["source_file", "line_no"])
+    prices = lines["product_price"].map(double_ref)
+    groups = {name: sorted(values) for name, values in prices[prices > 0].groupby(lines["category_id"])}
+    found = {r["category_id"]: r for r in listings.approx_price_quantiles(spark, tables).collect()}
+    assert set(found) == set(groups)
+    for name, values in groups.items():
+        assert found[name]["n"] == len(values)
+        for share in (25, 50, 75, 90, 99):
+            value, rank = found[name][f"q{share}"], math.ceil(share / 100 * len(values))
+            first, last = bisect_left(values, value) + 1, bisect_right(values, value)
+            assert first <= last and first - 0.01 * len(values) <= rank <= last + 0.01 * len(values)
