@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -16,10 +17,10 @@ from pricewise.llm.components import connected_components, local_roots
 from pricewise.llm.storage import slices, stored
 
 
-@lru_cache(8)
-def rotation(size: int) -> np.ndarray:
-    """The same random rotation of ``size`` dimensions in every task."""
-    return np.linalg.qr(np.random.default_rng(size).normal(size=(size, size)))[0]
+@lru_cache(64)
+def rotation(size: int, number: int = 0) -> np.ndarray:
+    """One of many random rotations of ``size`` dimensions, the same in every task."""
+    return np.linalg.qr(np.random.default_rng((size, number)).normal(size=(size, size)))[0]
 
 
 def unit(raw: list[bytes]) -> np.ndarray:
@@ -34,22 +35,22 @@ def codes(turned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.packbits(turned > 0, axis=1), np.abs(turned).sum(1) / np.sqrt(turned.shape[1])
 
 
-def cells(turned: np.ndarray, bits: int, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every cell in which a partner of each vector can lie, and the vector's own cell.
+def tables_needed(bits: int, threshold: float, missed: float) -> int:
+    """In how many tables of ``bits`` signs a pair at ``threshold`` shares a cell at least once, but for a share ``missed``.
 
-    The signs of the first ``bits`` coordinates name a cell. Unit vectors of
-    cosine ``threshold`` lie within a squared distance of ``2 - 2 * threshold``,
-    and a partner of other sign is further away than the coordinate is long.
+    A random coordinate has another sign in two vectors as often as their angle is a part of a half turn.
     """
-    item, cell, spent = np.arange(len(turned)), np.zeros(len(turned), "i8"), np.zeros(len(turned))
-    for k in range(bits):
-        side, cost = turned[item, k] > 0, turned[item, k] ** 2
-        item, cell = np.tile(item, 2), np.concatenate([2 * cell + side, 2 * cell + ~side])
-        spent = np.concatenate([spent, spent + cost])
-        near = spent <= 2 - 2 * threshold + 1e-9
-        item, cell, spent = item[near], cell[near], spent[near]
-    own = (turned[:, :bits] > 0) @ (1 << np.arange(bits)[::-1])
-    return item, cell, own
+    alike = (1 - math.acos(min(1.0, threshold)) / math.pi) ** bits
+    return 1 if alike == 1 else math.ceil(math.log(missed) / math.log(1 - alike))
+
+
+def cells(vectors: np.ndarray, bits: int, tables: int) -> np.ndarray:
+    """For each unit vector its cell in every table: the signs of the next ``bits`` coordinates of its random rotations."""
+    size, found = vectors.shape[1], np.zeros((len(vectors), tables), "i4")
+    signs = [vectors @ rotation(size, k) > 0 for k in range(-(-bits * tables // size))]
+    for k in range(bits * tables):
+        found[:, k // bits] = 2 * found[:, k // bits] + signs[k // size][:, k % size]
+    return found
 
 
 def close_pairs(left: pd.DataFrame, right: pd.DataFrame, threshold: float, block: int = 1024) -> Iterator[tuple]:
@@ -77,13 +78,19 @@ def close_pairs(left: pd.DataFrame, right: pd.DataFrame, threshold: float, block
 
 
 def near_vectors(vectors: DataFrame, threshold: float = 0.98, id_col: str = "vec_id", vector_col: str = "embedding",
-                 label_col: str = "label", cell_rows: int = 4096) -> DataFrame:
-    """Link all vectors of one label whose cosine is at least ``threshold``.
-
-    Equal vectors are compared once. The signs of a few rotated coordinates cut
-    each label into cells; a vector also visits each cell, in one direction,
-    where a partner may lie, so no link is lost. A cell with more than
-    ``cell_rows`` rows is dealt into parts that are compared two at a time. A task
+                 label_col: str = "label", cell_rows: int = 4096, missed: float = 1e-4) -> DataFrame:
+    """Link the vectors of one label whose cosine is at least ``threshold``.
+
+    Equal vectors are compared once. Labels with more than ``cell_rows`` vectors
+    are cut into cells by the signs of a few rotated coordinates, several times
+    over, and vectors that share a cell are compared. Of pairs exactly at the
+    threshold, a share of ``missed`` is expected to share none; closer pairs are
+    missed far less often. With ``missed=0`` every pair of a label is compared.
+    A vector is copied once per table: 8 times among 100,000 vectors, 11 times
+    among a million, 16 times among ten million.
+
+    A cell with more than ``cell_rows`` rows is dealt into parts that are compared
+    two at a time. A pair counts in the first table where it shares a cell. A task
     returns each vector's number of links and one link towards the others.
 
     Vectors that are NULL, zero, empty or hold NULL or non-finite numbers, and
@@ -104,33 +111,30 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98, id_col: str = "vec
                                   ["id", "label", "vector", "digest"])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, labels, copies, raw in slices(batches):
-            sizes = np.array([len(value) for value in raw])
-            for size in np.unique(sizes):
-                chosen = np.flatnonzero(sizes == size)
-                turned = unit([raw[k] for k in chosen]) @ rotation(size // 8)
-                code, factor = codes(turned)
-                item, cell, own = cells(turned, min(bits, size // 8), threshold)
-                item, cell = item[cell >= own[item]], cell[cell >= own[item]]
-                at = chosen[item]
-                yield pa.record_batch([
-                    pa.array([labels[k] for k in at]), pa.array(np.full(len(at), size // 8)), pa.array(cell), pa.array(cell == own[item]),
-                    *(pa.array([column[k] for k in at]) for column in (ids, copies, raw)),
-                    pa.array([code[k].tobytes() for k in item]), pa.array(factor[item])], names)
+        for ids, labels, copies, raw, bits in slices(batches):
+            kinds = np.array([(len(value) // 8, b) for value, b in zip(raw, bits)])
+            for size, b in np.unique(kinds, axis=0).tolist():
+                chosen = np.flatnonzero((kinds == (size, b)).all(1))
+                vectors = unit([raw[k] for k in chosen])
+                code, factor = codes(vectors @ rotation(size))
+                cell = cells(vectors, b, tables_needed(b, threshold, missed)) if b else np.zeros((len(chosen), 1), "i4")
+                for table in range(cell.shape[1]):
+                    yield pa.record_batch([
+                        pa.array([labels[k] for k in chosen]), pa.array(np.full(len(chosen), size)), pa.array(np.full(len(chosen), table)),
+                        pa.array(cell[:, table].astype("i8")), pa.array([c[:table].tobytes() for c in cell]),
+                        *(pa.array([column[k] for k in chosen]) for column in (ids, copies, raw)),
+                        pa.array([c.tobytes() for c in code]), pa.array(factor)], names)
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
         i, j = group["i"].iloc[0], group["j"].iloc[0]
-        found = []
-        for home in (True, False):  # each pair has a vector that lives in the cell
-            for a, b in ([(i, j)] if i == j else [(i, j), (j, i)]):
-                left = group[(group["part"] == a) & group["home"]]
-                right = group[(group["part"] == b) & (group["home"] == home)]
-                if len(left) and len(right) and not (home and a > b):
-                    for p, q in close_pairs(left, right, threshold):
-                        p, q = left.index.to_numpy()[p], right.index.to_numpy()[q]
-                        once = p < q if home and a == b else np.ones(len(p), bool)
-                        found.append((p[once], q[once]))
-        p, q = (np.concatenate(side) for side in zip(*found)) if found else (np.array([], int),) * 2
+        left, right = (group[group["part"] == part] for part in (i, j))
+        earlier = np.stack([np.frombuffer(cells, "i4") for cells in group["earlier"]])
+        found = [(np.array([], int),) * 2]
+        for p, q in close_pairs(left, right, threshold) if len(left) and len(right) else ():
+            p, q = left.index.to_numpy()[p], right.index.to_numpy()[q]
+            new = ~(earlier[p] == earlier[q]).any(1) & ((p < q) | (i != j))
+            found.append((p[new], q[new]))
+        p, q = (np.concatenate(side) for side in zip(*found))
         ids, copies = group["id"].to_numpy(), group["copies"].to_numpy()
         links = np.bincount(p, copies[q], len(group)) + np.bincount(q, copies[p], len(group))
         some = links > 0
@@ -142,14 +146,15 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98, id_col: str = "vec
     classes = stored(rows.filter("digest IS NOT NULL").groupBy("label", "digest")
                      .agg(F.min(F.struct(F.col("id").isNull().alias("none"), "id", "row")).alias("least"), F.count("*").alias("copies"))
                      .withColumn("first", F.col("least.row")), "distinct-vectors")
-    single = (rows.join(classes.select(F.col("first").alias("row"), "copies"), "row")
-              .select(F.col("row").alias("id"), "label", "copies", "vector"))
-    largest = classes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    bits = min(16, (largest // cell_rows).bit_length())
-    names = ["label", "size", "cell", "home", "id", "copies", "vector", "code", "factor"]
-    placed = stored(single.mapInArrow(place, "label string, size long, cell long, home boolean, id long, copies long, "
+    # Each bit halves the cells, until they hold about ``cell_rows`` vectors.
+    halvings = F.ceil(F.log2(F.count("*") / cell_rows)) if missed else F.lit(0)
+    labels = classes.groupBy("label").agg(F.greatest(halvings, F.lit(0)).cast("int").alias("bits"))
+    single = (rows.join(classes.select(F.col("first").alias("row"), "copies"), "row").join(labels, "label")
+              .select(F.col("row").alias("id"), "label", "copies", "vector", "bits"))
+    names = ["label", "size", "table", "cell", "earlier", "id", "copies", "vector", "code", "factor"]
+    placed = stored(single.mapInArrow(place, "label string, size long, table long, cell long, earlier binary, id long, copies long, "
                                              "vector binary, code binary, factor double"), "placed-vectors")
-    cell = ["label", "size", "cell"]
+    cell = ["label", "size", "table", "cell"]
     crowded = (placed.groupBy(*cell).count().filter(F.col("count") > cell_rows)
                .select(*cell, F.ceil(F.col("count") / cell_rows).cast("int").alias("parts")))
     dealt = (placed.join(crowded, cell, "left").withColumn("parts", F.coalesce("parts", F.lit(1)))

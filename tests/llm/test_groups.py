@@ -14,7 +14,7 @@ from pricewise.llm.exact_dedup import exact_duplicates
 from pricewise.llm.pages import extract_text
 from pricewise.llm.preferences import preference_examples
 from pricewise.llm.simhash import fingerprint, near_links, simhash_groups
-from pricewise.llm.vectors import near_vectors
+from pricewise.llm.vectors import cells, near_vectors, tables_needed
 
 
 def lowest_reachable(links, nodes):
@@ -76,8 +76,8 @@ def test_similar_documents_with_odd_rows(spark):
     assert simhash_groups(docs.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("cell_rows", [4096, 20])
-def test_vector_links_are_those_of_all_pairs(spark, cell_rows):
+@pytest.mark.parametrize(("cell_rows", "missed"), [(4096, 1e-4), (20, 1e-4), (20, 0)])
+def test_vector_links_are_those_of_all_pairs(spark, cell_rows, missed):
     random = np.random.default_rng(1)
     centres = random.normal(size=(40, 16))
     vectors = np.concatenate([c + random.normal(size=(9, 16)) * scale for c, scale in zip(centres, np.linspace(0.02, 0.3, 40))])
@@ -90,12 +90,27 @@ def test_vector_links_are_those_of_all_pairs(spark, cell_rows):
     near = (unit @ unit.T >= 0.98) & (np.array(labels)[:, None] == np.array(labels)) & ~np.eye(len(unit), dtype=bool)
     roots = lowest_reachable(np.argwhere(near).tolist(), range(len(unit)))
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
-    found = {r["vec_id"]: tuple(r)[1:] for r in near_vectors(table, cell_rows=cell_rows).collect()}
+    found = {r["vec_id"]: tuple(r)[1:] for r in near_vectors(table, cell_rows=cell_rows, missed=missed).collect()}
     assert found == ({k: (int(near[k].sum()), roots[k], roots[k] == k) for k in range(len(unit))}
                      | {row[0]: (0, row[0], True) for row in rows[len(unit):]})
     assert near_vectors(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(("vectors", "copies"), [(10_000, 5), (100_000, 8), (1_000_000, 11), (10_000_000, 16)])
+def test_pairs_at_the_threshold_share_a_cell_in_few_tables(vectors, copies):
+    bits = int(np.ceil(np.log2(vectors / 4096)))
+    assert tables_needed(bits, 0.98, 1e-4) == copies
+    random = np.random.default_rng(7)
+    a, b = random.normal(size=(2, 50_000, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(1, keepdims=True) * a
+    partner = 0.98 * a + np.sqrt(1 - 0.98**2) * b / np.linalg.norm(b, axis=1, keepdims=True)
+    shared = (cells(a, bits, copies) == cells(partner, bits, copies)).any(1)
+    assert shared.mean() > 0.999
+    # Cells stay small: strangers rarely share one.
+    assert (cells(a, bits, copies) == cells(np.roll(a, 1, 0), bits, copies)).mean() < 1.2 / 2**bits
+
+
 def test_vectors_with_repeated_or_no_ids_are_all_compared(spark):
     rows = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [0.0, 2.0]), (None, [1.0, 0.01]), (None, [-1.0, 0.0]), (None, None)]
     table = spark.createDataFrame([(*row, 0) for row in rows], "vec_id long, embedding array<float>, label int")
