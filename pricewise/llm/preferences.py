@@ -53,11 +53,13 @@ def preference_examples(pairs: DataFrame, chosen: str = "chosen", rejected: str
     common = F.when(first > 0, first - 1).otherwise(F.size(equal)).cast("int")
     made = pairs.withColumns({"prompt_turns": common, "prompt": F.array_join(
         F.transform(F.slice(a, 1, common), rendered), "")})
-    segments = {side: completion(F.slice(turns, F.col("prompt_turns") + 1, F.size(turns)), learn)
-                for side, turns in zip(sides, (a, b))}
-    made = made.withColumns({f"{side}_segments": value for side, value in segments.items()})
+    # Columns for the time being, named unlike any that is there.
+    longest = max(map(len, pairs.columns))
+    segments = {side: f"{side}_segments".ljust(longest + 1, "_") for side in sides}
+    made = made.withColumns({segments[side]: completion(F.slice(turns, F.col("prompt_turns") + 1, F.size(turns)), learn)
+                             for side, turns in zip(sides, (a, b))})
     for side in sides:
-        parts = F.col(f"{side}_segments")
+        parts = F.col(segments[side])
         made = made.withColumns({f"{side}_text": F.array_join(F.transform(parts, lambda part: part["text"]), ""),
                                  f"{side}_mask": mask(parts)})
-    return made.drop("chosen_segments", "rejected_segments")
+    return made.drop(*segments.values())

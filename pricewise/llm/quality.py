@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+import zlib
 from collections.abc import Iterator
 from operator import eq
 
@@ -18,17 +19,32 @@ SIGNS = string.punctuation + " \n0A"
 KINDS = bytes(SIGNS.find(chr(b)) + 1 if chr(b) in SIGNS else SIGNS.find(" ") + 1 if chr(b) in string.whitespace
               else SIGNS.find("0") + 1 if chr(b) in string.digits else SIGNS.find("A") + 1 if chr(b) in string.ascii_uppercase
               else 0 for b in range(256))
-TERMS = 64 * 64 + 1
+SIGN_TERMS, WORD_TERMS = 64 * 64 + 1, 2048
+TERMS = SIGN_TERMS + WORD_TERMS
+
+
+class WordTerms(dict):
+    """The term of each word met so far: words without their outer signs, hashed to ``WORD_TERMS`` numbers."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > 500_000:
+            self.clear()
+        self[word] = term = zlib.crc32(word.strip(string.punctuation.encode()).lower()) % WORD_TERMS
+        return term
+
+
+WORDS = WordTerms()
 
 
 def term_weights(text: str | None) -> np.ndarray:
-    """Square roots of the shares of each term in the whole text; the last term is a word repeated at once."""
+    """Square roots of the shares of each term in the whole text: pairs of signs, a word repeated at once, and words."""
     raw = (text or "").encode()
     kinds = np.frombuffer(raw.translate(KINDS), "u1").astype("u2")
-    counts = np.bincount(kinds[:-1] << 6 | kinds[1:], minlength=TERMS).astype("f4")
+    counts = np.bincount(kinds[:-1] << 6 | kinds[1:], minlength=SIGN_TERMS).astype("f4")
     words = raw.split()
     counts[-1] = 5 * sum(map(eq, words, words[1:]))  # about the characters that a word has
-    return np.sqrt(counts / max(counts.sum(), 1))
+    found = np.bincount(np.fromiter(map(WORDS.__getitem__, words), "i8", len(words)), minlength=WORD_TERMS).astype("f4")
+    return np.sqrt(np.concatenate([counts / max(counts.sum(), 1), found / max(len(words), 1)]))
 
 
 class NeighbourVote:
@@ -36,6 +52,7 @@ class NeighbourVote:
 
     def __init__(self, weights: np.ndarray, labels: np.ndarray, dimensions: int = 48, neighbours: int = 15):
         rarity = np.log((1 + len(weights)) / (1 + (weights > 0).sum(0))) + 1
+        rarity[SIGN_TERMS:] = 1  # common words tell more about a text than rare ones, as noise has only those
         scaled = weights * rarity
         directions = np.random.default_rng(0).normal(size=(weights.shape[1], dimensions + 16))
         for _ in range(6):  # subspace iteration towards the leading right singular vectors
@@ -50,11 +67,14 @@ class NeighbourVote:
         return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
     def score(self, weights: np.ndarray) -> np.ndarray:
-        """Share of label 1 among the nearest examples, weighted by cosine; 0 for texts without any term."""
+        """Share of label 1 among the nearest examples, weighted by cosine; 0 for texts without any term.
+
+        Examples as near as the last of the neighbours vote as well.
+        """
         cosine = self.place(weights) @ self.examples.T
-        near = np.argpartition(-cosine, self.neighbours - 1, axis=1)[:, :self.neighbours]
-        votes = np.maximum(np.take_along_axis(cosine, near, 1), 0)
-        return np.clip((votes * self.labels[near]).sum(1) / np.maximum(votes.sum(1), 1e-9), 0, 1).astype("f8")
+        last = np.partition(cosine, -self.neighbours, axis=1)[:, -self.neighbours]
+        votes = np.where(cosine >= last[:, None], np.maximum(cosine, 0), 0)
+        return np.clip(votes @ self.labels / np.maximum(votes.sum(1), 1e-9), 0, 1).astype("f8")
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, examples: int = 3000, id_col: str = "doc_id",
@@ -82,6 +102,20 @@ def fit_quality(docs: DataFrame, labels: DataFrame, examples: int = 3000, id_col
     return NeighbourVote(weights, np.array([r["label"] for r in rows]))
 
 
+def good_texts(docs: DataFrame, model: NeighbourVote, least: float, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores ``least`` or more."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                weights = np.stack([term_weights(text) for text in part[text_col].to_pylist()])
+                yield part.filter(pa.array(shared.value.score(weights) >= least))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def score_quality(docs: DataFrame, model: NeighbourVote | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every whole text from 0 to 1, as ``id_col, score``.
 

@@ -15,6 +15,8 @@ from pricewise.llm.components import connected_components, local_roots
 from pricewise.llm.storage import partitions, slices, stored
 
 TOP = np.uint64(1 << 63)
+#: Fingerprints of one range, which a task holds in memory.
+RANGE = 500_000
 
 
 def fingerprint(text: str | None, words: int) -> int:
@@ -96,12 +98,12 @@ def near_links(prints: DataFrame, bits: int) -> DataFrame:
     """Links ``a, b`` that join all ids whose distinct fingerprints differ in at most ``bits`` bits.
 
     ``prints`` has one row ``id, print`` per distinct fingerprint. Quantiles cut
-    the sorted fingerprints into one range per task, however alike they are. A
+    the sorted fingerprints into ranges of about ``RANGE``, or one per task, however alike they are. A
     fingerprint goes to its own range and to each higher one where the trie
     walk still has budget; each range then joins its trie with itself and with
     that of its visitors. A range returns one link per item, not all pairs.
     """
-    n = partitions(prints)
+    n = max(partitions(prints), -(-prints.count() // RANGE))
     cuts = prints.agg(F.percentile_approx("print", [k / n for k in range(1, n)] or [0.5], 10 * n)).first()[0]
     bounds = np.unique(np.array(cuts or [], "i8")).view("u8") ^ TOP  # signed order as unsigned order
 

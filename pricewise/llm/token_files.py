@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pricewise.llm.byte_pairs import text_encoder
 from pricewise.llm.storage import BATCH_ROWS, slices
 
-BLOCKS = ("shard int, block int, first long, bits int, ids array<long>, lengths array<long>, payload binary")
+BLOCKS = ("shard int, block int, low long, high long, first long, n long, bits int, ids array<long>, lengths array<long>, payload binary")
 
 
 def pack_bits(ids: np.ndarray, bits: int) -> bytes:
@@ -40,9 +40,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     Each file is one shard of the sorted documents, made of blocks of whole
     documents. A block has the fewest bits per id that the vocabulary needs,
-    its documents' ids and lengths, and the number of token ids before it in the
-    shard. A block ends at ``block_ids`` ids or more. The files are Parquet, so
-    Spark commits them and finds the blocks of a document by their statistics.
+    its documents' ids and lengths, the lowest and highest of these ids, its
+    number of token ids, and that of the shard before it. A block ends at
+    ``block_ids`` ids or more. The files are Parquet, so Spark commits them and
+    finds blocks by the statistics of these numbers.
 
     NULL and empty texts are written as the end id. Rows without an id come
     first; rows with equal ids follow each other in any order.
@@ -54,10 +55,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
         def made() -> pa.RecordBatch:
             payload = pack_bits(np.frombuffer(b"".join(tokens for _, tokens in waiting), "<u4"), bits)
-            row = {"shard": shard, "block": block, "first": first, "bits": bits, "ids": [doc for doc, _ in waiting],
+            known = [doc for doc, _ in waiting if doc is not None]
+            row = {"shard": shard, "block": block, "low": known[0] if known else None, "high": known[-1] if known else None,
+                   "first": first, "n": held, "bits": bits, "ids": [doc for doc, _ in waiting],
                    "lengths": [len(tokens) // 4 for _, tokens in waiting], "payload": payload}
             return pa.RecordBatch.from_pylist([row], pa.schema([
-                ("shard", pa.int32()), ("block", pa.int32()), ("first", pa.int64()), ("bits", pa.int32()),
+                ("shard", pa.int32()), ("block", pa.int32()), ("low", pa.int64()), ("high", pa.int64()), ("first", pa.int64()),
+                ("n", pa.int64()), ("bits", pa.int32()),
                 ("ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("payload", pa.binary())]))
 
         for ids, texts in slices(batches):
@@ -79,25 +83,59 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         spark.conf.set(BATCH_ROWS, before)
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+def shard_starts(blocks: DataFrame) -> dict[int, int]:
+    """For each shard the number of token ids in those before it: one number per file."""
+    totals = blocks.groupBy("shard").agg(F.sum("n").alias("n")).orderBy("shard").collect()
+    return dict(zip([r["shard"] for r in totals], np.cumsum([0] + [r["n"] for r in totals]).tolist()))
+
+
+def read_token_files(spark: SparkSession, path: str, ids: tuple[int, int] | None = None) -> DataFrame:
     """Read token files back as ``id, start, n_tokens, token_ids`` (little-endian unsigned 32-bit integers).
 
-    ``start`` is the number of ids of all documents before. The driver sums up
-    one number per file for it.
+    ``start`` is the number of token ids of all documents before. With ``ids``, only
+    documents from the first to the second of these ids are returned, and only
+    blocks that can hold them are read.
     """
     blocks = spark.read.schema(BLOCKS).parquet(path)
-    totals = (blocks.groupBy("shard").agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
-              .orderBy("shard").collect())
-    bases = dict(zip([r["shard"] for r in totals], np.cumsum([0] + [r["n"] for r in totals]).tolist()))
+    starts = shard_starts(blocks)
+    low, high = ids or (None, None)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, first, bits, ids, lengths, payload in (x for part in slices(batches, 1) for x in zip(*part)):
-            starts = np.cumsum([0, *lengths])
-            tokens = unpack_bits(payload, bits, 0, int(starts[-1]))
+        for shard, first, bits, docs, lengths, payload in (x for part in slices(batches, 1) for x in zip(*part)):
+            ends = np.cumsum([0, *lengths])
+            a, b = 0, len(docs)
+            if low is not None:
+                known = np.array([np.iinfo("i8").min if doc is None else doc for doc in docs])
+                a, b = int(np.searchsorted(known, low)), int(np.searchsorted(known, high, "right"))
+                a += sum(doc is None for doc in docs[a:b])
+            tokens = unpack_bits(payload, bits, int(ends[a]), int(ends[b] - ends[a]))
             yield pa.record_batch([
-                pa.array(ids, pa.int64()), pa.array(bases[shard] + first + starts[:-1]), pa.array(lengths, pa.int64()),
-                pa.array([tokens[a:b].tobytes() for a, b in zip(starts, starts[1:])], pa.binary())],
+                pa.array(docs[a:b], pa.int64()), pa.array(starts[shard] + first + ends[a:b]), pa.array(lengths[a:b], pa.int64()),
+                pa.array([tokens[x - ends[a]:y - ends[a]].tobytes() for x, y in zip(ends[a:b], ends[a + 1:b + 1])], pa.binary())],
                 ["id", "start", "n_tokens", "token_ids"])
 
-    return (blocks.select("shard", "first", "bits", "ids", "lengths", "payload")
+    wanted = blocks if ids is None else blocks.filter((F.col("high") >= low) & (F.col("low") <= high))
+    return (wanted.select("shard", "first", "bits", "ids", "lengths", "payload")
             .mapInArrow(read, "id long, start long, n_tokens long, token_ids binary"))
+
+
+def read_tokens(spark: SparkSession, path: str, start: int, n: int) -> np.ndarray:
+    """The ``n`` token ids from position ``start`` of the whole corpus on, or fewer at its end, whatever document they are in.
+
+    Only blocks that hold some of them are read, and of these only that part is unpacked.
+    """
+    blocks = spark.read.schema(BLOCKS).parquet(path)
+    starts, end = shard_starts(blocks), start + n
+    inside = F.lit(False)
+    for (shard, begin), after in zip(starts.items(), [*list(starts.values())[1:], None]):
+        if begin < end and (after is None or after > start):
+            inside |= (F.col("shard") == shard) & (F.col("first") < end - begin) & (F.col("first") + F.col("n") > start - begin)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, first, held, bits, payload in (x for part in slices(batches, 1) for x in zip(*part)):
+            begin = starts[shard] + first
+            a, b = max(start - begin, 0), min(end - begin, held)
+            yield pa.record_batch({"at": [begin + a], "tokens": [unpack_bits(payload, bits, a, b - a).tobytes()]})
+
+    parts = blocks.filter(inside).select("shard", "first", "n", "bits", "payload").mapInArrow(read, "at long, tokens binary")
+    return np.frombuffer(b"".join(r["tokens"] for r in parts.orderBy("at").collect()), "<u4")

@@ -172,3 +172,27 @@ def test_preferences_share_one_prompt(spark):
     (mask,) = found[1]["rejected_mask"]
     assert found[1]["rejected_text"][mask["start"]:mask["start"] + mask["length"]] == "<|im_start|>assistant\nNo <im_end><|im_end|>\n"
     assert found[2]["chosen_text"] == found[2]["rejected_text"] == "" and found[2]["chosen_mask"] == []
+
+
+def test_preferences_equal_those_built_turn_by_turn(spark):
+    # Made-up chats of few different turns, so that openings are shared.
+    rng = np.random.default_rng(6)
+    turns = [("user", "Hi"), ("assistant", "Hello"), ("assistant", "No"), (None, "x"), ("user", None)]
+    rows = [(k, *([turns[t] for t in rng.choice(5, rng.integers(0, 6), p=[0.5, 0.3, 0.1, 0.05, 0.05])] for _ in range(2)), k) for k in range(80)]
+
+    def show(side):
+        return [f"<|im_start|>{role or ''}\n{text or ''}<|im_end|>\n" for role, text in side]
+
+    kind = "array<struct<role:string,text:string>>"
+    table = spark.createDataFrame(rows, f"k int, chosen {kind}, rejected {kind}, chosen_segments int")
+    found = {r["k"]: r for r in preference_examples(table).collect()}
+    for k, chosen, rejected, _ in rows:
+        common = next((n for n, (a, b) in enumerate(zip(chosen, rejected)) if a != b), min(len(chosen), len(rejected)))
+        row = found[k]
+        assert (row["prompt_turns"], row["prompt"], row["chosen_segments"]) == (common, "".join(show(chosen[:common])), k)
+        for side, own in (("chosen", chosen[common:]), ("rejected", rejected[common:])):
+            text = show(own)
+            assert row[f"{side}_text"] == "".join(text)
+            assert [tuple(span) for span in row[f"{side}_mask"]] == [
+                (sum(map(len, text[:n])), len(text[n])) for n, (role, _) in enumerate(own) if role == "assistant"]
+    assert preference_examples(table.limit(0)).count() == 0

@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pricewise.llm import byte_codec, packing, quality, token_counts, token_files
@@ -99,6 +100,24 @@ def test_token_files_hold_all_documents_in_order(spark, scratch, json_file):
         start += len(ids)
 
 
+def test_documents_and_positions_are_read_from_the_middle(spark, scratch, json_file):
+    docs = documents(spark, ODD)
+    token_files.write_token_files(docs.unionByName(docs.limit(2).withColumn("doc_id", F.lit(None).cast("long"))), f"{scratch}/whole", json_file, block_ids=50)
+    rows = sorted(token_files.read_token_files(spark, f"{scratch}/whole").collect(), key=lambda r: r["start"])
+    corpus = np.frombuffer(b"".join(r["token_ids"] for r in rows), "<u4")
+    # Blocks that are not asked for are damaged on purpose: reading them would fail.
+    blocks = spark.read.schema(token_files.BLOCKS).parquet(f"{scratch}/whole")
+    wanted = blocks.filter("low <= 22 AND high >= 20")
+    assert 0 < wanted.count() < blocks.count() / 3
+    blocks.withColumn("payload", F.when(F.expr("low <= 22 AND high >= 20"), F.col("payload"))).write.parquet(f"{scratch}/damaged")
+    assert sorted(token_files.read_token_files(spark, f"{scratch}/damaged", (20, 22)).collect()) == sorted(r for r in rows if r["id"] in (20, 21, 22))
+    (middle,) = (r for r in rows if r["id"] == 21)
+    found = token_files.read_tokens(spark, f"{scratch}/damaged", middle["start"] + 1, middle["n_tokens"] - 1)
+    assert found.tolist() == np.frombuffer(middle["token_ids"], "<u4")[1:].tolist()
+    for start, n in ((0, 7), (40, 300), (len(corpus) - 5, 50), (len(corpus), 3)):
+        assert token_files.read_tokens(spark, f"{scratch}/whole", start, n).tolist() == corpus[start:start + n].tolist()
+
+
 def test_empty_tables_give_empty_results(spark, scratch, json_file, rank_file):
     none = documents(spark, []).limit(0)
     token_files.write_token_files(none, f"{scratch}/none", json_file)
@@ -135,6 +154,35 @@ def test_packed_pieces_are_the_documents(spark, json_file):
         assert all(r["length"] == 16 for r in parts[1:])
 
 
+def test_votes_are_those_of_the_most_similar_examples():
+    random = np.random.default_rng(4)
+    weights = random.random((60, quality.TERMS)).astype("f4") * (random.random((60, quality.TERMS)) < 0.05)
+    labels = random.integers(0, 2, 60)
+    weights[1], labels[:2] = weights[0], (0, 1)  # a tie between different labels
+    model = quality.NeighbourVote(weights, labels, dimensions=20, neighbours=7)
+    for text, score in zip(weights, model.score(weights)):
+        place = text @ model.projection
+        cosine = [float(place @ other / np.linalg.norm(place)) for other in model.examples]
+        last = sorted(cosine)[-7]
+        votes = [(max(c, 0), label) for c, label in zip(cosine, labels) if c >= last - 1e-6]
+        assert score == pytest.approx(sum(c * label for c, label in votes) / sum(c for c, _ in votes), abs=1e-4)
+
+
+def test_words_tell_sentences_from_noise_with_the_same_signs(spark):
+    # Made-up sentences, and the same ones with every letter replaced at random.
+    rng = random.Random(2)
+    parts = ["the river", "a quiet town", "our old teacher", "the late train", "a small boat"], ["crossed", "left", "found", "forgot"], ["the bridge", "its name", "a letter", "the way home"]
+    good = [". ".join(" ".join(rng.choice(part) for part in parts).capitalize() for _ in range(6)) + "." for _ in range(160)]
+    noise = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz") if c.islower() else c for c in text) for text in good]
+    docs = spark.createDataFrame([(k, text) for k, text in enumerate([*good, *noise])], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", f"int(doc_id < {len(good)}) AS quality")
+    model = quality.fit_quality(docs, labels.filter("doc_id % 4 != 0"))
+    scores = {r["doc_id"]: r["score"] for r in quality.score_quality(docs.filter("doc_id % 4 = 0"), model).collect()}
+    assert np.mean([(score >= 0.7) == (k < len(good)) for k, score in scores.items()]) > 0.95
+    kept = quality.good_texts(docs.withColumn("score", F.lit("x")), model, 0.7)
+    assert kept.columns == ["doc_id", "text", "score"] and {r["doc_id"] for r in kept.collect()} & scores.keys() == {k for k, s in scores.items() if s >= 0.7}
+
+
 def test_quality_of_held_out_documents(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
     held = labels.filter("crc32(string(doc_id)) % 4 = 2")
