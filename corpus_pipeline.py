@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pricewise.llm import jobs
 from pricewise.llm.exact_dedup import exact_duplicates
 from pricewise.llm.packing import pack_documents
-from pricewise.llm.quality import score_quality
+from pricewise.llm.quality import good_texts
 from pricewise.llm.simhash import simhash_groups
 from pricewise.llm.storage import stored
 from pricewise.sources.tables import read_table
@@ -28,17 +28,14 @@ def first_of_each(docs: DataFrame, groups: DataFrame, group: str) -> DataFrame:
     """Of the rows in each group, the one with the smallest id; rows without an id come last."""
     order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row")
     first = groups.select("_row", group).join(docs.select("_row", "doc_id"), "_row").groupBy(group).agg(F.min(order).alias("first"))
-    return docs.join(first.select("first._row"), "_row", "left_semi").drop("_row")
+    # The rows that stay grow with the corpus: never send them to every task.
+    return docs.join(first.select("first._row").hint("merge"), "_row", "left_semi").drop("_row")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects; without labels to learn from, all stay."""
     model = jobs.quality_model(spark, tables_dir)
-    if model is None:
-        return docs
-    rows = with_rows(docs)
-    good = score_quality(rows, model, id_col="_row").filter(F.col("score") >= jobs.GOOD)
-    return rows.join(good, "_row", "left_semi").select(*docs.columns)
+    return docs if model is None else good_texts(docs, model, jobs.GOOD)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
