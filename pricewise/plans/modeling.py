@@ -149,6 +149,16 @@ def price_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dg.gaussian_density(_series(_linear_holdout(spark, tables_dir)))
 
 
+def model_price_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kernel densities of held-out actual and predicted prices for each of the compared price models."""
+    frame, found = price_frame(spark, tables_dir), None
+    for name, estimator in price_estimators().items():
+        pred = materialize(_predict_holdout(frame, fit_price_model(frame, estimator)))
+        density = dg.gaussian_density(_series(pred)).select(F.lit(name).alias("model"), "series", "point", "x", "density")
+        found = density if found is None else found.unionByName(density)
+    return found
+
+
 def model_error_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out error of the linear price model per listing category."""
     cur = _listings(spark, tables_dir)
@@ -341,25 +351,27 @@ RECOMMENDATION_COLUMNS = [
 
 
 def model_price_search(listings: DataFrame, fitted: md.FittedRegressor, policy=None,
-                       curves: bool = False) -> DataFrame:
+                       curves: bool = False, cost: str | None = None) -> DataFrame:
     """Search the candidate grid of every listing with a fitted demand model.
 
     Candidates (plus one baseline row at the current price) are exploded,
     their price-dependent features recomputed, all scored in one
-    ``transform`` and folded back per product.
+    ``transform`` and folded back per product. ``cost`` names a column of unit
+    costs; without it they are the policy's share of the list price.
     """
     from pricewise.operators import optimize as opt
     policy = policy or opt.DEFAULT_POLICY
+    unit_cost = F.col(cost) if cost else opt.unit_cost(F.col(opt.LIST), policy)
     bounded = opt.with_bounds(listings, policy)
     ok = bounded.filter(F.col("status") == opt.STATUS_OK)
     cand = opt.exploded_candidates(ok, policy)
     cols = md.feature_columns(price=F.col("candidate_price"))
-    feats = cand.select("asin", "step", "candidate_price", opt.PRICE, opt.LIST,
+    feats = cand.select("asin", "step", "candidate_price", opt.PRICE, unit_cost.alias("_cost"),
                         *[cols[n].alias(n) for n in DEMAND_FEATURES])
     scored = fitted.transform(feats)
     sales = F.greatest(F.lit(0.0), F.nanvl(F.col("prediction"), F.lit(0.0)))
     scored = scored.withColumn("projected_sales", sales).withColumn(
-        "profit", (F.col("candidate_price") - opt.unit_cost(F.col(opt.LIST), policy)) * F.col("projected_sales"))
+        "profit", (F.col("candidate_price") - F.col("_cost")) * F.col("projected_sales"))
     return opt.fold_candidates(scored, [opt.PRICE], policy, curves=curves)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLE_NAMES = ("catalog_categories", "catalog_requests", "catalog_responses", "listing_rows")
+TABLE_NAMES = ("catalog_categories", "catalog_requests", "catalog_responses", "listing_rows", "product_costs", "product_sales")
 
 
 def table_path(tables_dir: str, name: str) -> str:

@@ -7,7 +7,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("catalog_categories", "catalog_requests", "catalog_responses", "listing_rows")
+TABLES = ("catalog_categories", "catalog_requests", "catalog_responses", "listing_rows", "product_costs", "product_sales")
 
 
 def duckdb_result(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

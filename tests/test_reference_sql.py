@@ -7,11 +7,11 @@ from pathlib import Path
 import pytest
 
 import pricewise.plans as plans
-from pricewise.plans import listings, modeling, pricing, publishing, replies
+from pricewise.plans import listings, modeling, pricing, publishing, replies, sales
 from tests.compare import assert_same_rows, duckdb_result, spark_rows
 
 SQL_DIR = Path(plans.__file__).parent
-MODULES = (listings, replies, pricing, modeling, publishing)
+MODULES = (listings, replies, pricing, modeling, publishing, sales)
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
