@@ -1,10 +1,10 @@
-"""Publishing jobs: CSV round trip, partitioned publish, and the day-by-day listings upsert."""
+"""Publishing jobs: CSV files, partitioned publish, and tables kept day by day: the latest listings and their history."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -121,9 +121,8 @@ def merge_day(spark: SparkSession, table_uri: str, day: str, day_rows: DataFrame
     return True
 
 
-def listings_upsert(spark: SparkSession, tables_dir: str, table_uri: str | None = None) -> DataFrame:
-    """Merge the published listing files into the keyed table one file day at a time, in day order."""
-    target = table_uri or new_work_dir(spark, "listings-table")
+def rows_by_file_day(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str]]:
+    """The listing rows laid out by ``file_day``, and the days in order."""
     # Lay the rows out by file day once, as published files are, so that each
     # merge reads only its own day's folder instead of rescanning everything.
     landing = new_work_dir(spark, "listings-by-day")
@@ -137,8 +136,63 @@ def listings_upsert(spark: SparkSession, tables_dir: str, table_uri: str | None
     # The list of file days is bounded by the calendar, not by the data volume.
     days = [r["file_day"].isoformat() for r in staged.select("file_day").distinct().orderBy("file_day").collect()
             if r["file_day"] is not None]
+    return staged, days
+
+
+def listings_upsert(spark: SparkSession, tables_dir: str, table_uri: str | None = None) -> DataFrame:
+    """Merge the published listing files into the keyed table one file day at a time, in day order."""
+    target = table_uri or new_work_dir(spark, "listings-table")
+    staged, days = rows_by_file_day(spark, tables_dir)
     for day in days:
         merge_day(spark, target, day,
                   staged.filter(F.col("file_day") == F.lit(day).cast("date")).drop("file_day"))
     table = read_upserted(spark, target)
     return table.select(*LISTING_FIELDS, "category_id", "captured_at")
+
+
+# ---------------------------------------------------------------------------
+# Listing history
+# ---------------------------------------------------------------------------
+
+VERSION_FIELDS = ["product_title", "category_id", "product_price", "product_star_rating", "sales_volume", "product_num_offers",
+                  "product_original_price", "product_minimum_offer_price"]
+
+
+def merge_captures(spark: SparkSession, table_uri: str, day: str, day_rows: DataFrame) -> bool:
+    """Add one file day's captures to the history at ``table_uri``; False when it holds them all already.
+
+    A capture is a product at a moment. Each merge is a new folder that appears
+    as a whole, and what it adds is put in order by the reader. So days may come
+    in any order, and a repeat or a crash changes nothing.
+    """
+    captures = type_numbers(keyed_rows(day_rows)).select("asin", *UPSERT_ORDER, *VERSION_FIELDS).distinct()
+    before = _merges(spark, table_uri, day)
+    if before:
+        keys = ["asin", *UPSERT_ORDER]
+        captures = captures.join(spark.read.parquet(*before).select(*keys), keys, "left_anti")
+        if captures.isEmpty():
+            return False
+    captures.write.parquet(f"{table_uri}/day={day}/merge={uuid.uuid4().hex}")
+    return True
+
+
+def read_versions(spark: SparkSession, table_uri: str) -> DataFrame:
+    """Every product's history as versions: what was listed from ``valid_from`` up to ``valid_to``, which is NULL for the newest."""
+    latest = F.max(F.struct("source_file", "line_no", F.struct(*VERSION_FIELDS).alias("listing")))
+    moments = spark.read.parquet(*_merges(spark, table_uri)).groupBy("asin", "captured_at").agg(latest["listing"].alias("listing"))
+    in_order = Window.partitionBy("asin").orderBy("captured_at")
+    opens = (F.row_number().over(in_order) == 1) | ~F.col("listing").eqNullSafe(F.lag("listing").over(in_order))
+    moments = moments.withColumn("opens", opens.cast("int")).withColumn("version", F.sum("opens").over(in_order))
+    versions = moments.groupBy("asin", "version").agg(
+        F.min("captured_at").alias("valid_from"), F.count("*").alias("captures"), F.first("listing").alias("listing"))
+    valid_to = F.lead("valid_from").over(Window.partitionBy("asin").orderBy("valid_from"))
+    return versions.select("asin", "valid_from", valid_to.alias("valid_to"), "captures", "listing.*")
+
+
+def listing_versions(spark: SparkSession, tables_dir: str, table_uri: str | None = None) -> DataFrame:
+    """Merge the published listing files into the history one file day at a time, and return all versions."""
+    target = table_uri or new_work_dir(spark, "listing-history")
+    staged, days = rows_by_file_day(spark, tables_dir)
+    for day in days:
+        merge_captures(spark, target, day, staged.filter(F.col("file_day") == F.lit(day).cast("date")))
+    return read_versions(spark, target)

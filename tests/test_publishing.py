@@ -148,3 +148,19 @@ def test_days_out_of_order_and_late_files_lose_nothing(spark, built_tables, scra
         spark.createDataFrame(late, ROW_SCHEMA))) is True
     want = latest_per_asin(pd.DataFrame(ROWS + late, columns=ROW_SCHEMA.fieldNames()))
     assert_same_rows(spark_rows(publishing.read_upserted(spark, table).select(*LISTING_FIELDS, "category_id", "captured_at")), want)
+
+
+def test_history_is_the_same_in_any_order_of_days(spark, built_tables, scratch):
+    rows = spark.read.parquet(f"{built_tables}/listing_rows.parquet")
+    day = publishing.file_day(rows["source_file"]).cast("string")
+    table = f"{scratch}/history"
+    for name in ("2024-01-03", "2024-01-01", "2024-01-02"):
+        assert publishing.merge_captures(spark, table, name, rows.filter(day == name))
+    found = spark_rows(publishing.read_versions(spark, table))
+    assert_same_rows(found, spark_rows(publishing.listing_versions(spark, built_tables, f"{scratch}/in-order")))
+    assert publishing.merge_captures(spark, table, "2024-01-01", rows.filter(day == "2024-01-01")) is False
+    assert_same_rows(spark_rows(publishing.read_versions(spark, table)), found)
+    kettle = sorted(row[1:4] + row[6:7] for row in found if row[0] == "A1")
+    # The late capture of the first day stands between the two others.
+    times = [datetime(2024, 1, 1, 8), datetime(2024, 1, 1, 9), datetime(2024, 1, 2, 8)]
+    assert kettle == [(times[0], times[1], 1, 10.0), (times[1], times[2], 1, 9.0), (times[2], None, 1, 11.0)]
