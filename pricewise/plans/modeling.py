@@ -350,14 +350,17 @@ RECOMMENDATION_COLUMNS = [
 ]
 
 
-def model_price_search(listings: DataFrame, fitted: md.FittedRegressor, policy=None,
-                       curves: bool = False, cost: str | None = None) -> DataFrame:
+def model_price_search(listings: DataFrame, fitted: md.FittedRegressor, policy=None, curves: bool = False,
+                       cost: str | None = None, curves_uri: str | None = None) -> DataFrame:
     """Search the candidate grid of every listing with a fitted demand model.
 
     Candidates (plus one baseline row at the current price) are exploded,
     their price-dependent features recomputed, all scored in one
     ``transform`` and folded back per product. ``cost`` names a column of unit
     costs; without it they are the policy's share of the list price.
+    ``curves`` adds every product's response curve as arrays. For whole catalogs,
+    ``curves_uri`` names a new folder for the curves, one row per candidate:
+    these rows are not shuffled, and the search reads the scores again from disk.
     """
     from pricewise.operators import optimize as opt
     policy = policy or opt.DEFAULT_POLICY
@@ -372,13 +375,18 @@ def model_price_search(listings: DataFrame, fitted: md.FittedRegressor, policy=N
     sales = F.greatest(F.lit(0.0), F.nanvl(F.col("prediction"), F.lit(0.0)))
     scored = scored.withColumn("projected_sales", sales).withColumn(
         "profit", (F.col("candidate_price") - F.col("_cost")) * F.col("projected_sales"))
+    if curves_uri:
+        scored = materialize(scored.select("asin", "step", "candidate_price", opt.PRICE, "projected_sales", "profit"))
+        (scored.filter("step >= 0").select("asin", F.col("step").cast("int").alias("step"), "candidate_price", "profit", "projected_sales")
+         .write.parquet(curves_uri))
     return opt.fold_candidates(scored, [opt.PRICE], policy, curves=curves)
 
 
-def _recommendation_table(listings: DataFrame, fitted: md.FittedRegressor, title, curves: bool = False) -> DataFrame:
+def _recommendation_table(listings: DataFrame, fitted: md.FittedRegressor, title, curves: bool = False,
+                          curves_uri: str | None = None) -> DataFrame:
     from pricewise.operators import optimize as opt
     bounded = opt.with_bounds(listings).select("asin", "status", title.alias("product_title"), opt.PRICE)
-    searched = model_price_search(listings, fitted, curves=curves)
+    searched = model_price_search(listings, fitted, curves=curves, curves_uri=curves_uri)
     rec = searched.select(
         "asin", "optimal_price", "price_change_percentage",
         F.col("current_profit").alias("current_profit_estimate"),
@@ -411,12 +419,7 @@ def catalog_price_optimization(spark: SparkSession, tables_dir: str, out_uri: st
     uri = (out_uri or new_work_dir(spark, "price-optimization")).rstrip("/")
     fitted.save(f"{uri}/demand_model")
     _holdout_errors(frame, fitted).write.parquet(f"{uri}/demand_metrics")
-    table = materialize(_recommendation_table(cur, fitted, F.col("product_title"), curves=True))
-    curves = table.filter(F.col("prices").isNotNull()).select(
-        "asin", F.posexplode(F.arrays_zip("prices", "profits", "sales")).alias("step", "c")).select(
-        "asin", F.col("step").cast("int").alias("step"), F.col("c.prices").alias("candidate_price"),
-        F.col("c.profits").alias("profit"), F.col("c.sales").alias("projected_sales"))
-    curves.write.parquet(f"{uri}/response_curves")
+    table = _recommendation_table(cur, fitted, F.col("product_title"), curves_uri=f"{uri}/response_curves")
     recs = table.select("asin", "status", "product_title", *RECOMMENDATION_COLUMNS)
     recs.write.parquet(f"{uri}/recommendations")
     return spark.read.parquet(f"{uri}/recommendations")

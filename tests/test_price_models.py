@@ -120,20 +120,23 @@ def test_compared_errors_are_those_of_the_kept_predictions(spark, tables, curren
 
 
 def boosted_predictions(spark, uri, rows, names):
-    """Walk the trees of a kept boosted model, node by node."""
+    """Walk all rows down the trees of a kept boosted model, level by level."""
     scaling = md.FeatureScaling.from_json(spark.read.json(f"{uri}/scaling").first()["scaling"])
     x = (rows[names].fillna(dict(zip(scaling.names, scaling.means))) - scaling.means) / scaling.deviations
-    nodes = {(r["treeID"], r["nodeData"]["id"]): r["nodeData"].asDict(recursive=True) for r in spark.read.parquet(f"{uri}/model/data").collect()}
+    x, total = x.to_numpy(), np.zeros(len(rows))
+    node = F.col("nodeData")
+    nodes = spark.read.parquet(f"{uri}/model/data").select(
+        "treeID", node["id"].alias("id"), node["leftChild"].alias("left"), node["rightChild"].alias("right"), node["prediction"].alias("prediction"),
+        node["split"]["featureIndex"].alias("feature"), F.get(node["split"]["leftCategoriesOrThreshold"], F.lit(0)).alias("threshold")).toPandas()
     weights = {tree: weight for tree, _, weight in spark.read.parquet(f"{uri}/model/treesMetadata").collect()}
-
-    def leaf(tree, values):
-        node = nodes[tree, 0]
-        while node["leftChild"] >= 0:
-            left = values[node["split"]["featureIndex"]] <= node["split"]["leftCategoriesOrThreshold"][0]
-            node = nodes[tree, node["leftChild" if left else "rightChild"]]
-        return node["prediction"]
-
-    return [sum(weight * leaf(tree, values) for tree, weight in weights.items()) for values in x.to_numpy()]
+    for tree, own in nodes.groupby("treeID"):
+        own, at = own.set_index("id").sort_index(), np.zeros(len(rows), int)
+        while (inner := own["left"].to_numpy()[at] >= 0).any():
+            here = own.iloc[at]
+            below = np.where(x[np.arange(len(x)), here["feature"].clip(0)] <= here["threshold"], here["left"], here["right"])
+            at = np.where(inner, below, at)
+        total += weights[tree] * own["prediction"].to_numpy()[at]
+    return total
 
 
 def test_demand_predictions_come_from_the_kept_trees(spark, tables, current, tmp_path):
@@ -147,13 +150,16 @@ def test_catalog_recommendations_are_the_best_of_all_candidates(spark, tables, c
     uri, found = catalog
     assert set(found) == set(current.index)
     ok = [asin for asin, row in found.items() if row["status"] == "ok"]
-    assert ok == [asin for asin in found if asin in {r["asin"] for r in pricing.price_bounds(spark, tables).filter("status = 'ok'").collect()}]
+    assert set(ok) == {r["asin"] for r in pricing.price_bounds(spark, tables).filter("status = 'ok'").collect()}
     listing = current.loc[ok]
     lo, hi = np.maximum(0.6 * listing["price"], 0.4 * listing["list"]), np.minimum(1.3 * listing["price"], 1.2 * listing["list"])
     prices = np.column_stack([listing["price"], np.linspace(lo, hi, 30).T])
     candidates = with_features(listing.loc[listing.index.repeat(31)].assign(price=prices.ravel()))
     sales = np.maximum(0, boosted_predictions(spark, f"{uri}/demand_model", candidates, DEMAND_FEATURES)).reshape(prices.shape)
     profit = (prices - 0.6 * listing[["list"]].to_numpy()) * sales
+    curves = spark.read.parquet(f"{uri}/response_curves").toPandas().pivot(index="asin", columns="step", values="profit")
+    np.testing.assert_allclose(curves.loc[ok, range(30)], profit[:, 1:], rtol=1e-6, atol=1e-9)
+    assert len(curves) == len(ok)
     for asin, price, gain in zip(ok, prices, profit):
         row, best = found[asin], gain[1:].max()
         assert row["optimal_profit_estimate"] == pytest.approx(best, rel=1e-6)
