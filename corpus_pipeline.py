@@ -19,17 +19,18 @@ from pricewise.llm.storage import stored
 from pricewise.sources.tables import read_table
 
 
-def with_rows(docs: DataFrame) -> DataFrame:
-    """The documents with a number for each row, as ids may be repeated or missing."""
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "document-rows")
+def with_rows(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a number for each row, as ids may be repeated or missing, and the name of its column."""
+    row = "_row".ljust(max(map(len, docs.columns)) + 1, "_")  # unlike any other
+    return stored(docs.withColumn(row, F.monotonically_increasing_id()), "document-rows"), row
 
 
-def first_of_each(docs: DataFrame, groups: DataFrame, group: str) -> DataFrame:
+def first_of_each(docs: DataFrame, groups: DataFrame, group: str, row: str) -> DataFrame:
     """Of the rows in each group, the one with the smallest id; rows without an id come last."""
-    order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row")
-    first = groups.select("_row", group).join(docs.select("_row", "doc_id"), "_row").groupBy(group).agg(F.min(order).alias("first"))
+    order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", row)
+    first = groups.select(row, group).join(docs.select(row, "doc_id"), row).groupBy(group).agg(F.min(order).alias("first"))
     # The rows that stay grow with the corpus: never send them to every task.
-    return docs.join(first.select("first._row").hint("merge"), "_row", "left_semi").drop("_row")
+    return docs.join(first.select(f"first.{row}").hint("merge"), row, "left_semi").drop(row)
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -40,14 +41,14 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of documents with equal texts, keep the one with the smallest id."""
-    rows = with_rows(docs)
-    return first_of_each(rows, exact_duplicates(rows, id_col="_row"), "text_sha256").select(*docs.columns)
+    rows, row = with_rows(docs)
+    return first_of_each(rows, exact_duplicates(rows, id_col=row), "text_sha256", row).select(*docs.columns)
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of each group of near-duplicates, keep the document with the smallest id."""
-    rows = with_rows(docs)
-    return first_of_each(rows, simhash_groups(rows, words=3, bits=2, id_col="_row"), "component_id").select(*docs.columns)
+    rows, row = with_rows(docs)
+    return first_of_each(rows, simhash_groups(rows, words=3, bits=2, id_col=row), "component_id", row).select(*docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
