@@ -7,6 +7,8 @@ all sales is a few rows.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -144,16 +146,20 @@ def demand_backtest(spark: SparkSession, tables_dir: str, weeks: int = 4) -> Dat
     label = F.greatest(F.col("units") / F.col("days"), F.lit(0.0))
     before = observed.select("asin", F.date_add("week_start", 7).alias("week_start"), label.alias("naive"))
     frame = materialize(daily_demand_frame(observed).join(before, ["asin", "week_start"], "left").fillna(0.0, ["naive"]))
-    rows = []
-    # The replayed weeks are a few dates.
-    for (week,) in observed.select("week_start").distinct().orderBy(F.desc("week_start")).limit(weeks).collect():
+
+    def replay(week):
         train, test = frame.filter(F.col("week_start") < F.lit(week)), frame.filter(F.col("week_start") == F.lit(week))
         n_train, n_test = train.count(), test.count()
-        if n_train and n_test:
-            fitted = md.fit_regressor(train.withColumn("split", F.lit("train")), DEMAND_FEATURES, md.boosted_trees())
-            scored = fitted.transform(test).withColumn("prediction", F.greatest("prediction", F.lit(0.0)))
-            model, naive = (regression_errors(scored, actual="label", prediction=c).first() for c in ("prediction", "naive"))
-            rows.append((week, n_train, n_test, model["mae"], model["rmse"], naive["mae"], naive["rmse"]))
+        if not (n_train and n_test):
+            return []
+        fitted = md.fit_regressor(train.withColumn("split", F.lit("train")), DEMAND_FEATURES, md.boosted_trees())
+        scored = fitted.transform(test).withColumn("prediction", F.greatest("prediction", F.lit(0.0)))
+        model, naive = (regression_errors(scored, actual="label", prediction=c).first() for c in ("prediction", "naive"))
+        return [(week, n_train, n_test, model["mae"], model["rmse"], naive["mae"], naive["rmse"])]
+
+    # The replayed weeks are a few dates.
+    last = observed.select("week_start").distinct().orderBy(F.desc("week_start")).limit(weeks).collect()
+    rows = sum(md.side_by_side(spark, [partial(replay, week) for (week,) in last], frame.count()), [])
     return spark.createDataFrame(rows, "week_start date, n_train bigint, n_test bigint, mae double, rmse double, "
                                        "naive_mae double, naive_rmse double")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -138,3 +139,21 @@ def test_a_kept_model_scores_as_before(spark, tables, scratch, estimator):
     expected = {r["asin"]: max(0.0, r["prediction"]) for r in fitted.transform(frame).collect()}
     got = {r["asin"]: r["predicted_sales"] for r in modeling.score_catalog_demand(spark, tables, f"{scratch}/kept").collect()}
     assert got == pytest.approx(expected)
+
+
+def test_small_fits_run_at_the_same_time_and_large_ones_in_turn(spark):
+    both = Barrier(2, timeout=20)
+    assert sorted(md.side_by_side(spark, [both.wait, both.wait], rows=1000)) == [0, 1]
+    running, most = [], []
+
+    def fit():
+        running.append(1)
+        most.append(len(running))
+        running.pop()
+
+    md.side_by_side(spark, [fit, fit], rows=10**9)
+    assert most == [1, 1]
+
+
+def test_fits_take_a_partition_a_core_at_any_number_of_shuffle_partitions():
+    assert [md.fit_partitions(rows, cores=12) for rows in (0, 45_000, 300_000, 12_000_000, 30_000_000)] == [1, 4, 12, 12, 36]
