@@ -102,6 +102,11 @@ def read_upserted(spark: SparkSession, table_uri: str) -> DataFrame | None:
     return _latest(spark.read.parquet(*merges)) if merges else None
 
 
+def _spread(day_rows: DataFrame) -> DataFrame:
+    """A day's keyed rows over all cores: its few files alone would keep only a few tasks busy."""
+    return keyed_rows(day_rows).repartition(day_rows.sparkSession.sparkContext.defaultParallelism, "source_file", "line_no")
+
+
 def merge_day(spark: SparkSession, table_uri: str, day: str, day_rows: DataFrame) -> bool:
     """Merge listing rows of one day into the table keyed by asin; False when they are all merged already.
 
@@ -110,7 +115,7 @@ def merge_day(spark: SparkSession, table_uri: str, day: str, day_rows: DataFrame
     follow for a merged day, and a repeat or a crash changes nothing.
     """
     fields = [c for c in LISTING_FIELDS if c != "asin"] + ["category_id"] + UPSERT_ORDER
-    incoming = _latest(type_numbers(keyed_rows(day_rows).select("asin", *fields)))
+    incoming = _latest(type_numbers(_spread(day_rows).select("asin", *fields)))
     before = _merges(spark, table_uri, day)
     if before:
         keys = ["asin", *UPSERT_ORDER]
@@ -165,7 +170,7 @@ def merge_captures(spark: SparkSession, table_uri: str, day: str, day_rows: Data
     as a whole, and what it adds is put in order by the reader. So days may come
     in any order, and a repeat or a crash changes nothing.
     """
-    captures = type_numbers(keyed_rows(day_rows)).select("asin", *UPSERT_ORDER, *VERSION_FIELDS).distinct()
+    captures = type_numbers(_spread(day_rows)).select("asin", *UPSERT_ORDER, *VERSION_FIELDS).distinct()
     before = _merges(spark, table_uri, day)
     if before:
         keys = ["asin", *UPSERT_ORDER]

@@ -164,3 +164,8 @@ def test_history_is_the_same_in_any_order_of_days(spark, built_tables, scratch):
     # The late capture of the first day stands between the two others.
     times = [datetime(2024, 1, 1, 8), datetime(2024, 1, 1, 9), datetime(2024, 1, 2, 8)]
     assert kettle == [(times[0], times[1], 1, 10.0), (times[1], times[2], 1, 9.0), (times[2], None, 1, 11.0)]
+
+
+def test_merging_a_day_uses_all_cores(spark, data_root):
+    day = spark.read.parquet(f"{data_root}/sf0.001/listing_rows.parquet").coalesce(1)
+    assert publishing._spread(day).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
