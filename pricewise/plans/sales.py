@@ -115,6 +115,11 @@ def daily_demand_frame(observed: DataFrame) -> DataFrame:
     return frame.withColumn("label", F.greatest(F.col("units") / F.col("days"), F.lit(0.0))).drop("units", "days")
 
 
+def fit_daily_demand(frame: DataFrame) -> md.FittedRegressor:
+    """The boosted demand model on weekly examples; a product's weeks with the same listing values are one weighted example."""
+    return md.fit_regressor(frame, DEMAND_FEATURES, md.boosted_trees(), merge=True)
+
+
 def actual_profit_optimization(spark: SparkSession, tables_dir: str, out_uri: str | None = None) -> DataFrame:
     """The most profitable grid price for every current listing, from its real unit cost and from demand learned on actual sales.
 
@@ -123,7 +128,7 @@ def actual_profit_optimization(spark: SparkSession, tables_dir: str, out_uri: st
     """
     uri = out_uri or new_work_dir(spark, "profit-optimization")
     frame = materialize(daily_demand_frame(observed_demand(spark, tables_dir)))
-    fitted = md.fit_regressor(frame, DEMAND_FEATURES, md.boosted_trees())
+    fitted = fit_daily_demand(frame)
     fitted.save(f"{uri}/demand_model")
     tested = fitted.transform(frame.filter("split = 'test'")).withColumnRenamed("label", "actual")
     regression_errors(tested).write.parquet(f"{uri}/demand_metrics")
@@ -152,7 +157,7 @@ def demand_backtest(spark: SparkSession, tables_dir: str, weeks: int = 4) -> Dat
         n_train, n_test = train.count(), test.count()
         if not (n_train and n_test):
             return []
-        fitted = md.fit_regressor(train.withColumn("split", F.lit("train")), DEMAND_FEATURES, md.boosted_trees())
+        fitted = fit_daily_demand(train.withColumn("split", F.lit("train")))
         scored = fitted.transform(test).withColumn("prediction", F.greatest("prediction", F.lit(0.0)))
         model, naive = (regression_errors(scored, actual="label", prediction=c).first() for c in ("prediction", "naive"))
         return [(week, n_train, n_test, model["mae"], model["rmse"], naive["mae"], naive["rmse"])]

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pricewise.operators import diagnostics as dg
 from pricewise.operators import modeling as md
 from pricewise.plans import pricing, sales
 from pricewise.schema import DEMAND_FEATURES
@@ -71,3 +72,19 @@ def test_backtest_learns_from_earlier_weeks_only(spark, tables, few_trees):
     model = md.fit_regressor(frame.filter(F.col("week_start") < F.lit(week)), DEMAND_FEATURES, md.boosted_trees())
     scored = model.transform(frame.filter(F.col("week_start") == F.lit(week))).toPandas()
     assert found[week]["mae"] == pytest.approx((np.maximum(scored["prediction"], 0) - scored["label"]).abs().mean(), rel=0.05)
+
+
+def test_weeks_with_the_same_listing_are_fitted_as_one_weighted_example(spark, monkeypatch, tmp_path):
+    # Made up for the test: 25 products with six weeks each, the first four of them under one listing.
+    rows = [(f"P{p:02}", "train", *[float((p * (k + 3) + (week > 3)) % 25) for k in range(len(DEMAND_FEATURES))], float(p * week % 7))
+            for p in range(25) for week in range(6)]
+    frame = spark.createDataFrame(rows, ["asin", "split", *DEMAND_FEATURES, "label"])
+    trees = md.boosted_trees(rounds=4, depth=3, sampling=1.0)
+    monkeypatch.setattr(md, "boosted_trees", lambda: trees)
+    merged, single = sales.fit_daily_demand(frame), md.fit_regressor(frame, DEMAND_FEATURES, trees)
+    merged.save(f"{tmp_path}/model")
+    tops = dg.tree_nodes(spark, f"{tmp_path}/model/model").filter("nodeData.id = 0").select("nodeData.rawCount").collect()
+    assert {count for (count,) in tops} == {50}
+    found, wanted = ([r["prediction"] for r in m.transform(frame).orderBy(*frame.columns).collect()] for m in (merged, single))
+    assert len(set(np.round(wanted, 6))) > 5
+    np.testing.assert_allclose(found, wanted, rtol=1e-9)
