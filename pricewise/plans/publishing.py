@@ -131,12 +131,13 @@ def rows_by_file_day(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, l
     # Lay the rows out by file day once, as published files are, so that each
     # merge reads only its own day's folder instead of rescanning everything.
     landing = new_work_dir(spark, "listings-by-day")
-    # A range shuffle on (day, file, line) gives evenly sized tasks that each
-    # cover one or a few days, so a busy day is split across many tasks and the
-    # layout has about one file per task rather than one per task and day.
+    # A day's rows are dealt out in as many pieces as there are cores. So all
+    # cores read a day when it is merged, however large it is, and the layout
+    # has no more than one file per day and core.
     rows = listing_rows(spark, tables_dir).withColumn(
         "file_day", file_day(F.col("source_file"), F.col("captured_at")))
-    rows.repartitionByRange("file_day", "source_file", "line_no").write.partitionBy("file_day").parquet(landing)
+    piece = F.pmod(F.xxhash64("source_file", "line_no"), F.lit(spark.sparkContext.defaultParallelism))
+    rows.repartition("file_day", piece).write.partitionBy("file_day").parquet(landing)
     staged = spark.read.parquet(landing)
     # The list of file days is bounded by the calendar, not by the data volume.
     days = [r["file_day"].isoformat() for r in staged.select("file_day").distinct().orderBy("file_day").collect()
@@ -167,10 +168,11 @@ def merge_captures(spark: SparkSession, table_uri: str, day: str, day_rows: Data
     """Add one file day's captures to the history at ``table_uri``; False when it holds them all already.
 
     A capture is a product at a moment. Each merge is a new folder that appears
-    as a whole, and what it adds is put in order by the reader. So days may come
-    in any order, and a repeat or a crash changes nothing.
+    as a whole, and what it adds is put in order by the reader, who also counts
+    copies of a line once. So days may come in any order, and a repeat or a
+    crash changes nothing.
     """
-    captures = type_numbers(_spread(day_rows)).select("asin", *UPSERT_ORDER, *VERSION_FIELDS).distinct()
+    captures = type_numbers(_spread(day_rows)).select("asin", *UPSERT_ORDER, *VERSION_FIELDS)
     before = _merges(spark, table_uri, day)
     if before:
         keys = ["asin", *UPSERT_ORDER]
@@ -183,15 +185,19 @@ def merge_captures(spark: SparkSession, table_uri: str, day: str, day_rows: Data
 
 def read_versions(spark: SparkSession, table_uri: str) -> DataFrame:
     """Every product's history as versions: what was listed from ``valid_from`` up to ``valid_to``, which is NULL for the newest."""
-    latest = F.max(F.struct("source_file", "line_no", F.struct(*VERSION_FIELDS).alias("listing")))
-    moments = spark.read.parquet(*_merges(spark, table_uri)).groupBy("asin", "captured_at").agg(latest["listing"].alias("listing"))
+    # The captures are shuffled and sorted once; all windows below go through them in that order.
+    captures = spark.read.parquet(*_merges(spark, table_uri)).select("asin", *UPSERT_ORDER, F.struct(*VERSION_FIELDS).alias("listing"))
+    moment = F.struct("captured_at")
+    following = F.lead(moment).over(Window.partitionBy("asin").orderBy(*UPSERT_ORDER, "listing"))
+    moments = captures.withColumn("following", following).filter(~F.col("following").eqNullSafe(moment))
     in_order = Window.partitionBy("asin").orderBy("captured_at")
-    opens = (F.row_number().over(in_order) == 1) | ~F.col("listing").eqNullSafe(F.lag("listing").over(in_order))
-    moments = moments.withColumn("opens", opens.cast("int")).withColumn("version", F.sum("opens").over(in_order))
-    versions = moments.groupBy("asin", "version").agg(
-        F.min("captured_at").alias("valid_from"), F.count("*").alias("captures"), F.first("listing").alias("listing"))
-    valid_to = F.lead("valid_from").over(Window.partitionBy("asin").orderBy("valid_from"))
-    return versions.select("asin", "valid_from", valid_to.alias("valid_to"), "captures", "listing.*")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    places = moments.select("asin", "captured_at", "listing", F.row_number().over(in_order).alias("place"),
+                            F.count("*").over(whole).alias("places"), F.lag("listing").over(in_order).alias("before"))
+    versions = places.filter((F.col("place") == 1) | ~F.col("listing").eqNullSafe(F.col("before")))
+    end = F.coalesce(F.lead("place").over(in_order), F.col("places") + 1)
+    return versions.select("asin", F.col("captured_at").alias("valid_from"), F.lead("captured_at").over(in_order).alias("valid_to"),
+                           (end - F.col("place")).alias("captures"), "listing.*")
 
 
 def listing_versions(spark: SparkSession, tables_dir: str, table_uri: str | None = None) -> DataFrame:

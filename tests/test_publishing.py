@@ -169,3 +169,28 @@ def test_history_is_the_same_in_any_order_of_days(spark, built_tables, scratch):
 def test_merging_a_day_uses_all_cores(spark, data_root):
     day = spark.read.parquet(f"{data_root}/sf0.001/listing_rows.parquet").coalesce(1)
     assert publishing._spread(day).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_each_file_day_is_laid_out_for_several_tasks(spark, scratch):
+    days = [f"2024-01-{d:02d}" for d in range(1, 17)]
+    rows = [("A1", "Kettle", "10", "4.5", "7", "2", "12", "9", "c1", datetime(2024, 1, 1, 8), f"listings/dt={day}/part-0.csv", line)
+            for day in days for line in range(2, 102)]
+    spark.createDataFrame(rows, ROW_SCHEMA).write.parquet(f"{scratch}/tables/listing_rows.parquet")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")  # these few rows would fit one task
+    try:
+        staged, found = publishing.rows_by_file_day(spark, f"{scratch}/tables")
+    finally:
+        spark.conf.set(coalesce, before)
+    assert found == days and staged.count() == len(rows)
+    files = [path.rpartition("/")[0] for path in staged.inputFiles()]
+    assert min(files.count(folder) for folder in set(files)) > 1
+
+
+def test_copies_of_a_line_are_one_capture(spark, scratch):
+    rows = spark.createDataFrame(ROWS, ROW_SCHEMA)
+    rows.unionByName(rows).write.parquet(f"{scratch}/twice/listing_rows.parquet")
+    rows.write.parquet(f"{scratch}/once/listing_rows.parquet")
+    twice = publishing.listing_versions(spark, f"{scratch}/twice", f"{scratch}/history-twice")
+    assert_same_rows(spark_rows(twice), spark_rows(publishing.listing_versions(spark, f"{scratch}/once", f"{scratch}/history-once")))
