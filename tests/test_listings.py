@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left, bisect_right
+from datetime import datetime
 
 import pandas as pd
 import pytest
 
 from pricewise.plans import listings
-from pricewise.schema import NUMERIC_FIELDS
+from pricewise.schema import LISTING_FIELDS, NUMERIC_FIELDS
 from tests.rules import double_ref, whole_ref
 
 WHOLE_RANGE = {"sales_volume": 2 ** 63, "product_num_offers": 2 ** 31}
@@ -82,3 +83,14 @@ def test_estimates_stay_within_their_error(spark, data_root, scale):
             value, rank = found[name][f"q{share}"], math.ceil(share / 100 * len(values))
             first, last = bisect_left(values, value) + 1, bisect_right(values, value)
             assert first <= last and first - 0.01 * len(values) <= rank <= last + 0.01 * len(values)
+
+
+def test_preview_compares_only_the_lines_of_the_first_products(spark, scratch):
+    rows = [(asin, f"{asin} of day {day}", *["1"] * 6, "c1", datetime(2024, 1, day), f"listings/dt=2024-01-0{day}/part-0.csv", 2)
+            for asin in ("C3", "A1", " ", "B2", None) for day in (2, 1)]
+    fields = ", ".join(f"{name} string" for name in LISTING_FIELDS)
+    table = spark.createDataFrame(rows, f"{fields}, category_id string, captured_at timestamp_ntz, source_file string, line_no int")
+    table.write.parquet(f"{scratch}/listing_rows.parquet")
+    first = listings.preview_listings(spark, scratch, n=2)
+    assert [tuple(r)[:2] for r in first.collect()] == [("A1", "A1 of day 2"), ("B2", "B2 of day 2")]
+    assert "LeftSemi" in first._jdf.queryExecution().optimizedPlan().toString()
